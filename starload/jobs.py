@@ -18,6 +18,7 @@ from starload.functions.json import read_text_fields
 from starload.loads import star
 from starload.loads.run import (
     STAR_TABLES,
+    StoppedEarly,
     load_run,
     pages_to_staged_text,
     seed_warehouse,
@@ -25,11 +26,12 @@ from starload.loads.run import (
 )
 from starload.operators.raw import flatten_blobs, pack_rows, typed_from_text
 from starload.operators.relational import null_safe_difference, recent_rows
+from starload.plans import registry
 from starload.plans.dataset import EXTRACT_META, FACT_COLUMNS, SNAPSHOT_KEYS, SOURCE_KEYS, TABLES
 from starload.quality import checks
 from starload.session import scratch_path
 from starload.sinks.snapshot import read_csv, write_csv
-from starload.sinks.versions import Warehouse
+from starload.sinks.versions import GateFailed, Warehouse
 from starload.sources import inference
 from starload.sources.extract import drop_repeated_headers, pull_rows, staged_pull
 from starload.sources.pages import first_fetches, parse_pages, staging_schema
@@ -394,3 +396,171 @@ def quality_gate_report(spark: SparkSession, root: str, pull: str = CURRENT_PULL
     if not checks.gate_failures(kept).take(1):
         run.publish()
     return kept
+
+
+# --- Whole runs -------------------------------------------------------------
+
+def _snapshot_schema():
+    from pyspark.sql.types import _parse_datatype_string
+
+    return _parse_datatype_string(SNAPSHOT_SCHEMA_DDL)
+
+
+def staged_text_for_pull(spark: SparkSession, root: str, pull: str, entry=None) -> DataFrame:
+    """The staged text rows of one pull.
+
+    The pull's fetched pages are written as a dated CSV snapshot and read
+    back; a pull without fetched pages falls back to the staged extract.
+    """
+    entry = entry or registry.resolve("restaurant_inspections")
+    pages = pull_rows(read_table(spark, root, entry.pages_table), pull)
+    if pages.select("page_no").take(1):
+        path = scratch_path(spark, "snapshots")
+        write_pull_snapshots(pages, path)
+        return pull_rows(read_csv(spark, path, _snapshot_schema()), pull)
+    return pull_rows(read_table(spark, root, entry.extract_table), pull)
+
+
+def full_load_run(spark: SparkSession, root: str, pull: str = CURRENT_PULL, fact_mode: str = "append") -> DataFrame:
+    """Load one pull end to end on top of the published star and publish the
+    run as one version; returns the row count of every published table."""
+    t = Tables(spark, root)
+    staged = staged_text_for_pull(spark, root, pull)
+    wh = _warehouse(spark, root, "full-load")
+    result = load_run(spark, wh, staged, t.field_catalog, as_of=pull, fact_mode=fact_mode)
+    return wh.summary(result.version)
+
+
+def run_named_dataset(spark: SparkSession, root: str, name: str = "restaurant_inspections", run_date: str = CURRENT_PULL) -> DataFrame:
+    """Resolve ``name`` (unknown names fail before any Spark work) and run the
+    full load of its pull dated ``run_date``."""
+    entry = registry.resolve(name)
+    staged = staged_text_for_pull(spark, root, run_date, entry)
+    wh = _warehouse(spark, root, f"dataset-{entry.name}")
+    result = load_run(spark, wh, staged, read_table(spark, root, entry.catalog_table), as_of=run_date)
+    return wh.summary(result.version)
+
+
+COMPARED_TABLES = ["inspections", *STAR_TABLES]
+
+
+def _compare_versions(wh_a: Warehouse, va, wh_b: Warehouse, vb, names=COMPARED_TABLES) -> DataFrame:
+    """Per table: rows in each version and whether the contents are equal."""
+    from functools import reduce
+
+    parts = []
+    for name in names:
+        a, b = wh_a.table(name, va), wh_b.table(name, vb)
+        diff = checks.multiset_difference_count(a, b)
+        counts = a.agg(F.count(F.lit(1)).alias("rows_first")).crossJoin(
+            b.agg(F.count(F.lit(1)).alias("rows_second"))
+        )
+        parts.append(
+            counts.crossJoin(diff).select(
+                F.lit(name).alias("table_name"),
+                "rows_first",
+                "rows_second",
+                (F.col("differences") == 0).alias("same_content"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def rerun_same_pull(spark: SparkSession, root: str, pull: str = CURRENT_PULL) -> DataFrame:
+    """Load one pull twice in a row; the second load must leave every
+    published table exactly as the first left it."""
+    t = Tables(spark, root)
+    staged = staged_pull(t.inspection_extract, pull)
+    wh = _warehouse(spark, root, "rerun")
+    first = load_run(spark, wh, staged, t.field_catalog, as_of=pull).version
+    second = load_run(spark, wh, staged, t.field_catalog, as_of=pull).version
+    return _compare_versions(wh, first, wh, second).select(
+        "table_name",
+        F.lit(first.number).alias("first_version"),
+        F.lit(second.number).alias("second_version"),
+        "rows_first",
+        "rows_second",
+        "same_content",
+    )
+
+
+def resume_after_failed_run(
+    spark: SparkSession, root: str, pull: str = CURRENT_PULL, stop_after: str = "dimensions"
+) -> DataFrame:
+    """Stop a load after ``stop_after``, check readers still see the last whole
+    version, then run again from the start and compare with a load that was
+    never interrupted."""
+    t = Tables(spark, root)
+    staged = staged_pull(t.inspection_extract, pull)
+    wh = _warehouse(spark, root, "resume")
+    before = wh.current()
+    try:
+        load_run(spark, wh, staged, t.field_catalog, as_of=pull, stop_after=stop_after)
+    except StoppedEarly:
+        pass
+    seen_after_stop = wh.current()
+    resumed = load_run(spark, wh, staged, t.field_catalog, as_of=pull).version
+    clean_wh = _warehouse(spark, root, "resume-clean")
+    clean = load_run(spark, clean_wh, staged, t.field_catalog, as_of=pull).version
+    return _compare_versions(wh, resumed, clean_wh, clean).select(
+        "table_name",
+        F.lit(before.number).alias("version_before"),
+        F.lit(seen_after_stop.number).alias("version_after_stop"),
+        F.lit(resumed.number).alias("version_after_resume"),
+        F.col("rows_first").alias("rows_after_resume"),
+        F.col("same_content").alias("same_as_uninterrupted"),
+    )
+
+
+def replay_full_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole load for every pull of the staged extract in date order,
+    each on top of the version the previous one published.
+
+    Runs are sequential by nature (each reads what the last published); the
+    loop is over pull dates, one small aggregate row per pull, and each run
+    is distributed Spark work.
+    """
+    from functools import reduce
+
+    t = Tables(spark, root)
+    extract = t.inspection_extract
+    pulls = [r[0] for r in extract.select("pull_date").distinct().orderBy("pull_date").collect()]
+    wh = _warehouse(spark, root, "replay")
+    summaries = []
+    for pull in pulls:
+        day = pull.isoformat()
+        version = load_run(spark, wh, staged_pull(extract, day), t.field_catalog, as_of=day).version
+        summaries.append(wh.summary(version).withColumn("pull_date", F.lit(pull)))
+    return reduce(DataFrame.unionByName, summaries).select("version", "pull_date", "table_name", "row_count")
+
+
+def publish_run_version(spark: SparkSession, root: str) -> DataFrame:
+    """Write the typed table and the star as one run, check the dimension keys
+    and the fact's references, and publish all five tables together only when
+    no blocking check fails. Returns each table with the version readers see
+    and whether this run's version became visible."""
+    t = Tables(spark, root)
+    wh = Warehouse(spark, scratch_path(spark, "publish"))
+    run = wh.new_run()
+    written = {name: run.write(name, getattr(t, name)) for name in COMPARED_TABLES}
+    dims = {k: written[k] for k in ("address_dim", "restaurant_dim", "cuisine_dim")}
+    report = checks.publish_gate_report(written["inspection_fact"], dims)
+    published = True
+    try:
+        run.publish(report)
+    except GateFailed:
+        published = False
+    seen = wh.current()
+    counts = [
+        written[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name in COMPARED_TABLES
+    ]
+    from functools import reduce
+
+    return reduce(DataFrame.unionByName, counts).select(
+        "table_name",
+        "row_count",
+        F.lit(run.number).alias("run_version"),
+        F.lit(seen.number if seen else 0).alias("visible_version"),
+        F.lit(published).alias("published"),
+    )

@@ -118,3 +118,67 @@ def replay_restaurant_upserts(restaurant_dim: DataFrame, typed_pulls: DataFrame,
     final = per_pull.groupBy("camis").agg(F.max_by("dba", F.col("pull_date")).alias("dba"))
     incoming = final.select(F.col("camis").alias("restaurant_id"), F.col("dba").alias("restaurant_name"))
     return type1_upsert(restaurant_dim, incoming, "restaurant_id", "restaurant_name")
+
+
+# --- The same results in plain SQL over the published table names ---------
+
+LATEST_GRADED_ROWS_SQL = """
+SELECT i.* FROM inspections i
+JOIN (SELECT camis, max(inspection_date) AS latest FROM inspections
+      WHERE grade IS NOT NULL GROUP BY camis) m
+  ON i.camis = m.camis AND i.inspection_date = m.latest
+"""
+
+
+def stage_fact_sql(null_safe: bool = False) -> str:
+    eq = "IS NOT DISTINCT FROM" if null_safe else "="
+    address_match = " AND ".join(f"a.{p} {eq} i.{p}" for p in ADDRESS_PARTS)
+    return f"""
+SELECT DISTINCT i.camis AS restaurant_id, c.cuisine_id, a.address_id,
+       CAST(i.inspection_date AS DATE) AS inspection_date, i.inspection_type, i.action,
+       i.violation_code, i.violation_description, i.critical_flag, i.grade
+FROM ({LATEST_GRADED_ROWS_SQL}) i
+JOIN (SELECT DISTINCT restaurant_id FROM restaurant_dim) r ON r.restaurant_id = i.camis
+JOIN address_dim a ON {address_match}
+JOIN cuisine_dim c ON c.cuisine_desc {eq} i.cuisine
+"""
+
+
+STAGE_FACT_SQL = stage_fact_sql()
+STAGE_FACT_NULL_SAFE_SQL = stage_fact_sql(null_safe=True)
+
+FACT_ROWS_TO_APPEND_SQL = f"""
+SELECT * FROM ({STAGE_FACT_SQL}) s
+WHERE NOT EXISTS (
+  SELECT 1 FROM inspection_fact f WHERE {" AND ".join(f"f.{c} IS NOT DISTINCT FROM s.{c}" for c in FACT_COLUMNS)}
+)
+"""
+
+APPEND_FACTS_SQL = f"""
+SELECT DISTINCT * FROM (
+  SELECT {", ".join(FACT_COLUMNS)} FROM inspection_fact
+  UNION ALL
+  SELECT * FROM ({FACT_ROWS_TO_APPEND_SQL})
+)
+"""
+
+
+def recent_rows_sql(as_of: str, days: int = 7) -> str:
+    return f"""
+SELECT * FROM inspections
+WHERE CAST(record_date AS DATE) BETWEEN DATE '{as_of}' - INTERVAL {days} DAY AND DATE '{as_of}'
+"""
+
+
+def upsert_restaurant_dim_sql(as_of: str, days: int = 7) -> str:
+    return f"""
+WITH incoming AS (
+  SELECT camis AS restaurant_id, dba AS restaurant_name FROM ({recent_rows_sql(as_of, days)})
+  QUALIFY row_number() OVER (PARTITION BY camis
+                             ORDER BY record_date DESC, inspection_date DESC, dba ASC NULLS LAST) = 1
+)
+SELECT r.restaurant_id, r.restaurant_name FROM restaurant_dim r
+WHERE r.restaurant_id NOT IN (SELECT restaurant_id FROM incoming)
+UNION ALL
+SELECT restaurant_id, restaurant_name FROM incoming
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starload.analyses.sqltext import data_rows_sql
 from starload.functions.casts import castable
+from starload.functions.columns import all_of, qcol
 from starload.functions.json import top_level_keys
 from starload.functions.text import HAZARD_NAMES, hazards
 from starload.plans.dataset import FACT_COLUMNS, SOURCE_KEYS
@@ -281,14 +282,27 @@ def quality_gate_report(
     missing = coverage.agg(F.count_if(F.col("declared") & (F.col("blobs_with_key") == 0)).alias("violations")).select(
         F.lit("missing_fields").alias("check_name"), "violations", F.lit(False).alias("blocking")
     )
+    return rc.unionByName(dup).unionByName(missing).unionByName(_dimension_key_check(dims))
+
+
+def _dimension_key_check(dims: Mapping[str, DataFrame]) -> DataFrame:
+    """Blocking check: repeated or NULL surrogate keys over the three dimensions."""
     key_rows = None
     for table, key in DIMENSION_KEYS.items():
         kv = _key_violations(dims[table], key).select((F.col("duplicate_key") + F.col("null_key")).alias("v"))
         key_rows = kv if key_rows is None else key_rows.unionByName(kv)
-    keys = key_rows.agg(F.sum("v").cast("long").alias("violations")).select(
+    return key_rows.agg(F.sum("v").cast("long").alias("violations")).select(
         F.lit("dimension_keys").alias("check_name"), "violations", F.lit(True).alias("blocking")
     )
-    return rc.unionByName(dup).unionByName(missing).unionByName(keys)
+
+
+def publish_gate_report(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+    """Checks that gate publishing a star: unique, non-NULL dimension keys and
+    fact rows whose keys all resolve. Both block."""
+    refs = fact_key_integrity(fact, dims).agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
+        F.lit("fact_keys").alias("check_name"), "violations", F.lit(True).alias("blocking")
+    )
+    return _dimension_key_check(dims).unionByName(refs)
 
 
 def quality_gate_report_sql(pull: str) -> str:
@@ -314,3 +328,23 @@ SELECT 'dimension_keys', {dims}, true
 def gate_failures(report: DataFrame) -> DataFrame:
     """Blocking checks with violations; empty means publication may proceed."""
     return report.where(F.col("blocking") & (F.col("violations") > 0))
+
+
+# --- Table comparison -----------------------------------------------------
+
+def multiset_difference_count(a: DataFrame, b: DataFrame) -> DataFrame:
+    """One row, ``differences``: rows of ``a`` missing from ``b`` plus rows of
+    ``b`` missing from ``a``, counting repeats (zero means equal multisets).
+
+    Both sides are reduced to (row, count) first, so a row repeated many
+    times costs one record per task in the shuffle.
+    """
+    cols = a.columns
+    left = [f"_a{i}" for i in range(len(cols))]
+    right = [f"_b{i}" for i in range(len(cols))]
+    ca = a.groupBy(*[qcol(c).alias(n) for c, n in zip(cols, left)]).agg(F.count(F.lit(1)).alias("_na"))
+    cb = b.groupBy(*[qcol(c).alias(n) for c, n in zip(cols, right)]).agg(F.count(F.lit(1)).alias("_nb"))
+    match = all_of(F.col(l).eqNullSafe(F.col(r)) for l, r in zip(left, right))
+    joined = ca.join(cb, match, "full_outer")
+    diff = F.abs(F.coalesce(F.col("_na"), F.lit(0)) - F.coalesce(F.col("_nb"), F.lit(0)))
+    return joined.agg(F.coalesce(F.sum(diff), F.lit(0)).cast("long").alias("differences"))

@@ -8,6 +8,7 @@ temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,14 @@ RECOMMENDED_CONF = {
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written tables."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        # A single-process session (tests, a laptop) has no cluster folder;
+        # it gets a private one, as the setting is unset.
+        root = tempfile.mkdtemp(prefix="starload-")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: jobs that materialize tables need a "

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from functools import reduce
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +71,22 @@ class Warehouse:
             raise KeyError(f"table {name} is not published in {self.root}")
         return self.spark.read.parquet(v.paths[name])
 
+    def summary(self, version: Version | None = None) -> DataFrame:
+        """One row per table of a version: version, table_name, row_count.
+
+        Counts come from Parquet footers, so this reads no data pages.
+        """
+        v = version or self.current()
+        if v is None:
+            raise KeyError(f"nothing is published in {self.root}")
+        parts = [
+            self.spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(v.number).alias("version"), F.lit(name).alias("table_name"), "row_count"
+            )
+            for name, path in sorted(v.paths.items())
+        ]
+        return reduce(DataFrame.unionByName, parts)
+
     # -- writing ------------------------------------------------------------
 
     def new_run(self) -> "Run":
