@@ -1,4 +1,4 @@
-"""Helpers that spell the shared predicates of the reference SQL texts."""
+"""Shared predicates of the SQL texts that state expected results."""
 
 from __future__ import annotations
 

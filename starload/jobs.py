@@ -33,6 +33,8 @@ from starload.session import scratch_path
 from starload.sinks.snapshot import read_csv, write_csv
 from starload.sinks.versions import GateFailed, Warehouse
 from starload.sources import inference
+from starload.streaming import blobs as blob_stream
+from starload.streaming import pages as page_stream
 from starload.sources.extract import drop_repeated_headers, pull_rows, staged_pull
 from starload.sources.pages import first_fetches, parse_pages, staging_schema
 from starload.sources.tables import read_table, table_path
@@ -564,3 +566,32 @@ def publish_run_version(spark: SparkSession, root: str) -> DataFrame:
         F.lit(seen.number if seen else 0).alias("visible_version"),
         F.lit(published).alias("published"),
     )
+
+
+# --- Streams ----------------------------------------------------------------
+
+def _table_glob(root: str, name: str) -> str:
+    """A path pattern matching the table, whether it is one file or a folder."""
+    return f"{root.rstrip('/')}/{{{name}.parquet}}"
+
+
+def stream_page_ingest(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest the fetched pages as a stream into snapshot rows and return the
+    sink's committed rows once every landed page is processed."""
+    base = scratch_path(spark, "page-stream")
+    query = page_stream.start_page_ingest(
+        spark, _table_glob(root, "csv_pages"), f"{base}/rows", f"{base}/checkpoint", max_files_per_trigger
+    )
+    query.awaitTermination()
+    return page_stream.read_snapshot_sink(spark, f"{base}/rows")
+
+
+def stream_blob_flatten(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Cast the raw blobs as a stream into typed rows keyed by blob_id and
+    return the sink's committed rows once every landed blob is processed."""
+    base = scratch_path(spark, "blob-stream")
+    query = blob_stream.start_blob_flatten(
+        spark, _table_glob(root, "inspection_blobs"), f"{base}/rows", f"{base}/checkpoint", max_files_per_trigger
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{base}/rows")

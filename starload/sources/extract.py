@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.analyses.sqltext import data_rows_sql
 from starload.functions.columns import is_header_row
 from starload.plans.dataset import SOURCE_KEYS
 
@@ -29,3 +30,7 @@ def pull_rows(rows: DataFrame, pull_date: str) -> DataFrame:
 def staged_pull(rows: DataFrame, pull_date: str, fields: Sequence[str] = SOURCE_KEYS) -> DataFrame:
     """The data rows of one pull, repeated headers removed."""
     return drop_repeated_headers(pull_rows(rows, pull_date), fields)
+
+
+# The same rows in plain SQL over the published table name.
+DROP_REPEATED_HEADERS_SQL = f"SELECT * FROM {data_rows_sql()} e"

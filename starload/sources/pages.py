@@ -47,7 +47,7 @@ HEADER_SCHEMA = T.StructType(
 )
 
 
-def _records(body: str) -> Iterator[list]:
+def csv_records(body: str) -> Iterator[list]:
     # An unquoted empty field reads as None (missing), a quoted one as ''.
     return csv.reader(io.StringIO(body, newline=""), quoting=csv.QUOTE_NOTNULL, strict=True)
 
@@ -56,7 +56,7 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = {"pull_date": [], "page_no": [], "record_no": [], "header": [], "values": []}
         for pull_date, page_no, body in zip(batch["pull_date"], batch["page_no"], batch["body"]):
-            reader = _records(body)
+            reader = csv_records(body)
             header = next(reader, None)
             if header is None:
                 continue
@@ -76,7 +76,7 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _header_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        headers = [next(_records(body), []) for body in batch["body"]]
+        headers = [next(csv_records(body), []) for body in batch["body"]]
         yield pd.DataFrame(
             {
                 "pull_date": batch["pull_date"],
