@@ -1,4 +1,4 @@
-"""Compare registered queries with their SQL run in DuckDB over the same tables."""
+"""Run SQL in DuckDB over the Parquet tables of a folder and compare with Spark results."""
 
 from __future__ import annotations
 
