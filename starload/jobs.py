@@ -342,7 +342,7 @@ def replace_latest_fact(spark: SparkSession, root: str) -> DataFrame:
 def replay_restaurant_upserts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     rows = drop_repeated_headers(t.inspection_extract)
-    return star.replay_restaurant_upserts(t.restaurant_dim, typed_from_text(rows, keep=["pull_date"]))
+    return star.replay_restaurant_upserts(t.restaurant_dim, rows)
 
 
 # --- Checks -----------------------------------------------------------------

@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from starload.operators.dimensions import insert_only_load, latest_value_per_key, type1_upsert, classify_changes
 from starload.operators.facts import append_unseen, lookup_key
 from starload.operators.relational import latest_rows_where, recent_rows
-from starload.plans.dataset import ADDRESS_PARTS, FACT_COLUMNS
+from starload.functions.casts import castable, cast_text
+from starload.operators.raw import strict_cast
+from starload.plans.dataset import ADDRESS_PARTS, FACT_COLUMNS, FIELDS
+
+FIELD_BY_KEY = {f.source_key: f for f in FIELDS}
 
 
 def load_address_dim(spark: SparkSession, address_dim: DataFrame, typed: DataFrame, null_safe: bool = True) -> DataFrame:
@@ -100,18 +104,29 @@ def append_facts(fact: DataFrame, staged: DataFrame) -> DataFrame:
     return append_unseen(fact, staged, FACT_COLUMNS)
 
 
-def replay_restaurant_upserts(restaurant_dim: DataFrame, typed_pulls: DataFrame, days: int = 7) -> DataFrame:
+def replay_restaurant_upserts(restaurant_dim: DataFrame, text_pulls: DataFrame, days: int = 7) -> DataFrame:
     """The restaurant dimension after applying the upsert of every pull in
     date order, each with its own pull date as run date, computed in one pass.
 
     Type 1 steps compose: an id's final name is the one chosen in the latest
     pull in which it was incoming, and ids never incoming keep their name.
     So the per-pull choices reduce with ``max_by`` over the pull date instead
-    of a loop of joins. ``typed_pulls`` is typed rows with a ``pull_date``.
+    of a loop of joins. ``text_pulls`` is staged text rows with a
+    ``pull_date``; a record_date that is not a timestamp makes the row not
+    incoming, and the incoming rows' camis and visit time must cast.
     """
-    d = F.to_date("record_date")
-    recent = typed_pulls.where(d.between(F.date_sub("pull_date", days), F.col("pull_date")))
-    per_time = recent.groupBy("pull_date", "camis", "record_date", "inspection_date").agg(F.min("dba").alias("dba"))
+    record_text = F.col("record_date")
+    record_ts = F.when(castable(record_text, "timestamp"), cast_text(record_text, "timestamp"))
+    dated = text_pulls.select("pull_date", "camis", "dba", "inspection_date", record_ts.alias("record_date"))
+    recent = dated.where(F.to_date("record_date").between(F.date_sub("pull_date", days), F.col("pull_date")))
+    typed = recent.select(
+        "pull_date",
+        strict_cast(F.col("camis"), FIELD_BY_KEY["camis"]).alias("camis"),
+        "dba",
+        "record_date",
+        strict_cast(F.col("inspection_date"), FIELD_BY_KEY["inspection_date"]).alias("inspection_date"),
+    )
+    per_time = typed.groupBy("pull_date", "camis", "record_date", "inspection_date").agg(F.min("dba").alias("dba"))
     per_pull = per_time.groupBy("pull_date", "camis").agg(
         F.max_by("dba", F.struct("record_date", "inspection_date")).alias("dba")
     )

@@ -55,3 +55,13 @@ def top_k(df: DataFrame, measure: str, k: int, tie_breaks: Sequence[Column]) ->
     Plans as TakeOrderedAndProject: each task keeps only its own top k.
     """
     return df.orderBy(F.col(measure).desc(), *tie_breaks).limit(k)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows,
+    otherwise unchanged so the planner picks a shuffle join.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
+    the table turns out large.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

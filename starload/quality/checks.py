@@ -18,6 +18,7 @@ from starload.functions.casts import castable
 from starload.functions.columns import all_of, qcol
 from starload.functions.json import top_level_keys
 from starload.functions.text import HAZARD_NAMES, hazards
+from starload.operators.relational import broadcast_if_small
 from starload.plans.dataset import FACT_COLUMNS, SOURCE_KEYS
 
 
@@ -195,11 +196,15 @@ FROM a FULL OUTER JOIN d ON a.field_key = d.field_key, t
 """
 
 
+MAX_CATALOG_ROWS = 10_000
+
+
 def uncastable_values(blobs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Raw values under typed (non-text) fields that the typed load cannot cast.
 
     Blobs are parsed once into a string map and exploded into (key, value);
-    the declared fields (a fixed, small data dictionary) are broadcast.
+    the declared fields (a data dictionary, one row per source field) are
+    broadcast after a check of their size.
     """
     typed_fields = catalog.where(F.col("target_type") != "string").select(
         F.col("source_key"), F.col("target_type")
@@ -208,7 +213,7 @@ def uncastable_values(blobs: DataFrame, catalog: DataFrame) -> DataFrame:
         "blob_id",
         F.explode(F.from_json("data_blob", "map<string,string>", {"mode": "FAILFAST"})).alias("source_key", "value"),
     ).where(F.col("value").isNotNull())
-    joined = entries.join(F.broadcast(typed_fields), "source_key")
+    joined = entries.join(broadcast_if_small(typed_fields, MAX_CATALOG_ROWS), "source_key")
     t = F.col("target_type")
     v = F.col("value")
     ok = (
