@@ -32,6 +32,10 @@ from pyspark.sql.utils import AnalysisException
 from starload.quality.checks import gate_failures
 
 
+# Manifest rows; ``version`` comes from the ``version=<n>`` folder name.
+MANIFEST_SCHEMA = "table_name string, path string, run_id string, version int"
+
+
 class GateFailed(RuntimeError):
     """A blocking quality check found violations; nothing was published."""
 
@@ -54,11 +58,9 @@ class Warehouse:
     def current(self) -> Version | None:
         """The newest published version, or None before the first publish."""
         try:
-            manifests = self.spark.read.json(f"{self.root}/manifests")
+            manifests = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/manifests")
         except AnalysisException:
             return None
-        if "version" not in manifests.columns:
-            return None
         newest = manifests.agg(F.max("version")).first()[0]
         if newest is None:
             return None
