@@ -413,12 +413,20 @@ CHANGE_FIELDS = [k for k in SOURCE_KEYS if k != "record_date"]
 
 
 def pull_to_pull_changes(earlier: DataFrame, later: DataFrame, fields=CHANGE_FIELDS) -> DataFrame:
-    """Distinct tuples added in ``later`` and removed since ``earlier``, NULL equal to NULL."""
-    a = earlier.select(*fields).distinct()
-    b = later.select(*fields).distinct()
-    added = null_safe_difference(b, a, fields).select(F.lit("added").alias("change"), *fields)
-    removed = null_safe_difference(a, b, fields).select(F.lit("removed").alias("change"), *fields)
-    return added.unionByName(removed)
+    """Distinct tuples added in ``later`` and removed since ``earlier``, NULL equal to NULL.
+
+    One aggregation over both pulls tagged by side replaces two distincts and
+    two anti-joins: GROUP BY treats NULLs as equal, and a tuple seen on one
+    side only is a change. Partial aggregation folds repeats before the one
+    shuffle.
+    """
+    tagged = earlier.select(*fields, F.lit(1).alias("_in_earlier"), F.lit(0).alias("_in_later")).unionByName(
+        later.select(*fields, F.lit(0).alias("_in_earlier"), F.lit(1).alias("_in_later"))
+    )
+    sides = tagged.groupBy(*fields).agg(F.max("_in_earlier").alias("_e"), F.max("_in_later").alias("_l"))
+    return sides.where(F.col("_e") != F.col("_l")).select(
+        F.when(F.col("_l") == 1, F.lit("added")).otherwise(F.lit("removed")).alias("change"), *fields
+    )
 
 
 def pull_to_pull_changes_sql(earlier: str, later: str) -> str:

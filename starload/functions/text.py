@@ -16,7 +16,8 @@ def hazards(value: Column) -> dict[str, Column]:
     checks = {
         "tab": value.contains("\t"),
         "newline": value.contains("\n") | value.contains("\r"),
-        "non_ascii": value.rlike("[^\\x00-\\x7F]"),
+        # A character outside ASCII takes more than one byte in UTF-8.
+        "non_ascii": F.length(value) != F.octet_length(value),
         "outer_space": first.isin(_OUTER) | last.isin(_OUTER),
         "quote": value.contains('"'),
     }

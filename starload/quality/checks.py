@@ -227,17 +227,25 @@ def uncastable_values(blobs: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def text_hazard_scan(rows: DataFrame, columns: Sequence[str] = SOURCE_KEYS) -> DataFrame:
-    """Values showing each load-breaking text hazard, per column, in one pass."""
-    aggs = []
-    labels = []
-    for c in columns:
-        for name, cond in hazards(F.col(f"`{c}`")).items():
-            label = f"{c}\u0001{name}"
-            labels.append((c, name, label))
-            aggs.append(F.count_if(cond).alias(label))
-    row = rows.agg(*aggs)
-    triples = [x for c, name, label in labels for x in (F.lit(c), F.lit(name), F.col(f"`{label}`"))]
-    return row.select(F.stack(F.lit(len(labels)), *triples).alias("column_name", "hazard", "values_found"))
+    """Values showing each load-breaking text hazard, per column, in one pass.
+
+    The columns are unpivoted into (column_name, value) pairs, so each hazard
+    is one small expression per value instead of a few hundred aggregates in
+    one row; the count per column is a partial aggregate, one record per
+    column and task before the shuffle. Every column is reported, zero
+    counts included.
+    """
+    pairs = rows.select(
+        F.stack(F.lit(len(columns)), *[x for c in columns for x in (F.lit(c), qcol(c).cast("string"))]).alias(
+            "column_name", "value"
+        )
+    )
+    found = hazards(F.col("value"))
+    per_column = pairs.groupBy("column_name").agg(*[F.count_if(found[n]).alias(n) for n in HAZARD_NAMES])
+    names = rows.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, _pos int")
+    every = names.join(per_column, "column_name", "left")
+    counts = [x for n in HAZARD_NAMES for x in (F.lit(n), F.coalesce(F.col(n), F.lit(0)).cast("long"))]
+    return every.select("column_name", F.stack(F.lit(len(HAZARD_NAMES)), *counts).alias("hazard", "values_found"))
 
 
 def text_hazard_scan_sql(columns: Sequence[str] = SOURCE_KEYS) -> str:
