@@ -18,6 +18,7 @@ from starload.analyses.sqltext import data_rows_sql
 from starload.operators.relational import latest_rows_where, null_safe_difference, top_k
 from starload.plans.dataset import ADDRESS_PARTS, FACT_COLUMNS, SOURCE_KEYS
 from starload.sources.extract import drop_repeated_headers
+from starload.sources.pages import page_headers
 
 
 # --- Published star -------------------------------------------------------
@@ -475,3 +476,27 @@ SELECT pull_date, page_no, count(*) AS fetches, count(DISTINCT body) AS distinct
        min(fetch_id) AS first_fetch_id
 FROM csv_pages GROUP BY 1, 2 HAVING count(*) > 1
 """
+
+
+# --- Source layout ----------------------------------------------------------
+
+def header_layout_changes(pages: DataFrame) -> DataFrame:
+    """Fields that appear or disappear in the page header from one pull to
+    the next: pull_date, previous_pull, field_name, change ('added' or
+    'removed'). The first pull has no previous pull and reports nothing.
+
+    Headers come from every page of every pull (one per page, first line
+    only); the pull order is a window over the distinct pull dates, one row
+    per pull.
+    """
+    fields = page_headers(pages).select("pull_date", F.explode("header").alias("field_name")).distinct()
+    pulls = fields.select("pull_date").distinct()
+    order = pulls.select("pull_date", F.lag("pull_date").over(Window.orderBy("pull_date")).alias("previous_pull"))
+    steps = order.where(F.col("previous_pull").isNotNull())
+    now = steps.join(fields, "pull_date")
+    before = steps.join(
+        fields.select(F.col("pull_date").alias("previous_pull"), "field_name"), "previous_pull"
+    )
+    added = now.join(before, ["pull_date", "previous_pull", "field_name"], "left_anti").withColumn("change", F.lit("added"))
+    removed = before.join(now, ["pull_date", "previous_pull", "field_name"], "left_anti").withColumn("change", F.lit("removed"))
+    return added.unionByName(removed).select("pull_date", "previous_pull", "field_name", "change")

@@ -595,3 +595,8 @@ def stream_blob_flatten(spark: SparkSession, root: str, max_files_per_trigger: i
     )
     query.awaitTermination()
     return spark.read.parquet(f"{base}/rows")
+
+
+def header_layout_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Fields added to or removed from the fetched pages' header between pulls."""
+    return reports.header_layout_changes(Tables(spark, root).csv_pages)

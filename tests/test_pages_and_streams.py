@@ -114,3 +114,25 @@ def test_stream_restarts_lose_and_repeat_nothing(spark, pages):
         q.stop()
     page_stream.start_page_ingest(spark, landing, sink, cp, max_files_per_trigger=1).awaitTermination()
     assert _rows(page_stream.read_snapshot_sink(spark, sink)) == expected_rows()
+
+
+def test_header_layout_changes_between_pulls(spark):
+    from starload.analyses.reports import header_layout_changes
+
+    # Three pulls made up for the test: a field dropped, then one added back
+    # and another added; pages of one pull may repeat the header.
+    pages = spark.createDataFrame(
+        [
+            (1, D1, 1, "a,b,c\n1,2,3\n"),
+            (2, D1, 2, "a,b,c\n"),
+            (3, D2, 1, "a,c\n1,3\n"),
+            (4, dt.date(2024, 6, 24), 1, 'a,b,"c",d\n'),
+        ],
+        "fetch_id long, pull_date date, page_no int, body string",
+    )
+    got = sorted(tuple(r) for r in header_layout_changes(pages).collect())
+    assert got == sorted([
+        (D2, D1, "b", "removed"),
+        (dt.date(2024, 6, 24), D2, "b", "added"),
+        (dt.date(2024, 6, 24), D2, "d", "added"),
+    ])
