@@ -7,10 +7,12 @@ windows, so Catalyst keeps predicate pushdown and column pruning intact.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starload.functions.columns import date_within_days, null_safe_key_match, qcol
 
@@ -44,8 +46,21 @@ def null_safe_difference(
 
 
 def recent_rows(df: DataFrame, ts: str, as_of: str, days: int = 7) -> DataFrame:
-    """Rows whose ``ts`` falls on a date from ``as_of - days`` to ``as_of``."""
-    return df.where(date_within_days(F.col(ts), as_of, days))
+    """Rows whose ``ts`` falls on a date from ``as_of - days`` to ``as_of``.
+
+    On a timestamp column the date range is stated as a half-open range of
+    timestamps on the bare column (from midnight ``days`` before ``as_of`` up
+    to, not including, midnight after it), which the Parquet scan can use to
+    skip row groups; a function of the column could not be pushed down.
+    """
+    kind = df.schema[ts].dataType
+    if isinstance(kind, (T.TimestampNTZType, T.TimestampType)):
+        first = dt.date.fromisoformat(as_of) - dt.timedelta(days=days)
+        after = dt.date.fromisoformat(as_of) + dt.timedelta(days=1)
+        target = "timestamp_ntz" if isinstance(kind, T.TimestampNTZType) else "timestamp"
+        lo, hi = (F.lit(d.isoformat()).cast(target) for d in (first, after))
+        return df.where((qcol(ts) >= lo) & (qcol(ts) < hi))
+    return df.where(date_within_days(qcol(ts), as_of, days))
 
 
 def top_k(df: DataFrame, measure: str, k: int, tie_breaks: Sequence[Column]) -> DataFrame:
