@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from starload.loads import star
 from starload.operators.raw import flatten_blobs, pack_rows
-from starload.plans.dataset import SNAPSHOT_KEYS, SOURCE_KEYS, STAR_SCHEMAS
+from starload.operators.relational import null_safe_difference
+from starload.plans.dataset import FACT_COLUMNS, SNAPSHOT_KEYS, SOURCE_KEYS, STAR_SCHEMAS
 from starload.quality.checks import quality_gate_report
 from starload.sinks.versions import Run, Version, Warehouse
 from starload.sources.extract import drop_repeated_headers
@@ -114,17 +115,18 @@ def load_run(
 
     staged_fact = star.stage_fact(typed, restaurant_dim, address_dim, cuisine_dim)
     if fact_mode == "append":
-        fact = star.append_facts(previous["inspection_fact"], staged_fact)
+        # Only the unseen rows are written; earlier fact files are kept as they are.
+        fresh = null_safe_difference(staged_fact, previous["inspection_fact"], FACT_COLUMNS)
+        fact = run.append("inspection_fact", fresh.select(*FACT_COLUMNS))
     else:
-        fact = staged_fact
-    fact = run.write("inspection_fact", fact)
+        fact = run.write("inspection_fact", staged_fact)
     checkpoint("fact")
 
     dims = {"address_dim": address_dim, "restaurant_dim": restaurant_dim, "cuisine_dim": cuisine_dim}
     report = quality_gate_report(rows, typed, raw, catalog, dims)
     checkpoint("checks")
     version = run.publish(report)
-    return LoadResult(version, warehouse.spark.read.parquet(version.paths["quality_report"]))
+    return LoadResult(version, warehouse.spark.read.parquet(*version.paths["quality_report"]))
 
 
 def pages_to_staged_text(pages: DataFrame, names=SNAPSHOT_KEYS) -> DataFrame:

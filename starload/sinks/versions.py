@@ -10,18 +10,21 @@ folders. One writer per warehouse is assumed.
 
 Layout under the warehouse root::
 
-    tables/<name>/v<version>-<run>/     Parquet files of one table version
+    tables/<name>/v<version>-<run>/     Parquet files written by one run
     reports/v<version>-<run>/           the run's quality report
     manifests/version=<n>/              one JSON file: table_name, path, run_id
 
-A table that a run does not change keeps its previous path in the new
-manifest, so publishing never copies unchanged data.
+A table that a run does not change keeps its previous paths in the new
+manifest, so publishing never copies unchanged data. A table may span
+several folders: a run that only adds rows (the accumulated fact) writes the
+new rows to one new folder and publishes the previous folders plus that one,
+instead of rewriting the whole table.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from dataclasses import dataclass, field
 
@@ -43,7 +46,7 @@ class GateFailed(RuntimeError):
 @dataclass(frozen=True)
 class Version:
     number: int
-    paths: dict[str, str] = field(default_factory=dict)
+    paths: dict[str, tuple[str, ...]] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -65,13 +68,16 @@ class Warehouse:
         if newest is None:
             return None
         rows = manifests.where(F.col("version") == newest).select("table_name", "path").collect()
-        return Version(int(newest), {r["table_name"]: r["path"] for r in rows})
+        paths: dict[str, list[str]] = {}
+        for r in rows:
+            paths.setdefault(r["table_name"], []).append(r["path"])
+        return Version(int(newest), {name: tuple(sorted(p)) for name, p in paths.items()})
 
     def table(self, name: str, version: Version | None = None) -> DataFrame:
         v = version or self.current()
         if v is None or name not in v.paths:
             raise KeyError(f"table {name} is not published in {self.root}")
-        return self.spark.read.parquet(v.paths[name])
+        return self.spark.read.parquet(*v.paths[name])
 
     def summary(self, version: Version | None = None) -> DataFrame:
         """One row per table of a version: version, table_name, row_count.
@@ -82,10 +88,10 @@ class Warehouse:
         if v is None:
             raise KeyError(f"nothing is published in {self.root}")
         parts = [
-            self.spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
+            self.spark.read.parquet(*paths).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(v.number).alias("version"), F.lit(name).alias("table_name"), "row_count"
             )
-            for name, path in sorted(v.paths.items())
+            for name, paths in sorted(v.paths.items())
         ]
         return reduce(DataFrame.unionByName, parts)
 
@@ -94,14 +100,17 @@ class Warehouse:
     def new_run(self) -> "Run":
         return Run(self, self.current())
 
-    def publish_paths(self, paths: Mapping[str, str], run_id: str | None = None) -> Version:
-        """Publish existing table folders as the next version, without copying."""
+    def publish_paths(self, paths: Mapping[str, str | Sequence[str]], run_id: str | None = None) -> Version:
+        """Publish existing table folders as the next version, without copying.
+
+        A table maps to one path or to several whose files together hold it.
+        """
         base = self.current()
         number = (base.number if base else 0) + 1
         run_id = run_id or uuid.uuid4().hex[:12]
         merged = dict(base.paths) if base else {}
-        merged.update(paths)
-        rows = [(name, path, run_id) for name, path in sorted(merged.items())]
+        merged.update({name: (p,) if isinstance(p, str) else tuple(p) for name, p in paths.items()})
+        rows = [(name, path, run_id) for name, ps in sorted(merged.items()) for path in ps]
         manifest = self.spark.createDataFrame(rows, "table_name string, path string, run_id string")
         manifest.coalesce(1).write.mode("errorifexists").json(f"{self.root}/manifests/version={number}")
         return Version(number, merged)
@@ -115,18 +124,33 @@ class Run:
         self.base = base
         self.number = (base.number if base else 0) + 1
         self.run_id = uuid.uuid4().hex[:12]
-        self.written: dict[str, str] = {}
+        self.written: dict[str, tuple[str, ...]] = {}
 
     def previous(self, name: str) -> DataFrame:
         return self.warehouse.table(name, self.base)
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write one table of this run and return it read back (lineage cut)."""
-        path = f"{self.warehouse.root}/tables/{name}/v{self.number}-{self.run_id}"
+        path = self._new_folder(name)
         df.write.mode("errorifexists").parquet(path)
-        self.written[name] = path
+        self.written[name] = (path,)
         return self.warehouse.spark.read.parquet(path)
 
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to the table as published in the base version: only the
+        new rows are written, and the table's next version is the previous
+        folders plus the new one (none when no row was added). Returns the
+        whole table."""
+        earlier = tuple(self.base.paths.get(name, ())) if self.base else ()
+        path = self._new_folder(name)
+        rows.write.mode("errorifexists").parquet(path)
+        added = self.warehouse.spark.read.parquet(path)
+        self.written[name] = earlier + ((path,) if added.take(1) or not earlier else ())
+        return self.warehouse.spark.read.parquet(*self.written[name])
+
+    def _new_folder(self, name: str) -> str:
+        return f"{self.warehouse.root}/tables/{name}/v{self.number}-{self.run_id}"
+
     def publish(self, report: DataFrame | None = None) -> Version:
         """Keep the report, stop on a failed blocking check, else publish all."""
         if report is not None:
@@ -137,5 +161,5 @@ class Run:
             if failed:
                 names = ", ".join(f"{r['check_name']}={r['violations']}" for r in failed)
                 raise GateFailed(f"blocking checks failed, nothing published: {names}")
-            self.written["quality_report"] = path
+            self.written["quality_report"] = (path,)
         return self.warehouse.publish_paths(self.written, self.run_id)
