@@ -18,7 +18,7 @@ from starload.analyses.sqltext import data_rows_sql
 from starload.operators.relational import latest_rows_where, null_safe_difference, top_k
 from starload.plans.dataset import ADDRESS_PARTS, FACT_COLUMNS, SOURCE_KEYS
 from starload.sources.extract import drop_repeated_headers
-from starload.sources.pages import page_headers
+from starload.sources.pages import first_fetches, page_headers
 
 
 # --- Published star -------------------------------------------------------
@@ -500,3 +500,35 @@ def header_layout_changes(pages: DataFrame) -> DataFrame:
     added = now.join(before, ["pull_date", "previous_pull", "field_name"], "left_anti").withColumn("change", F.lit("added"))
     removed = before.join(now, ["pull_date", "previous_pull", "field_name"], "left_anti").withColumn("change", F.lit("removed"))
     return added.unionByName(removed).select("pull_date", "previous_pull", "field_name", "change")
+
+
+def page_layouts_within_pull(pages: DataFrame) -> DataFrame:
+    """Pages whose header differs from the most common header of their pull:
+    pull_date, page_no, fetch_id, header, common_header, missing_fields,
+    extra_fields. A page whose header only orders the same fields differently
+    is reported with two empty arrays.
+
+    Only the first fetch of each page counts, as in a load. The most common
+    header is the one on the most pages; a tie goes to the header seen on the
+    lowest page number. Layouts are counted with a partial aggregate per
+    (pull, header), so a pull with most of the pages costs one row per task,
+    and the per-pull choice is a ``max_by``, never a collected group. Use it
+    to name the offending pages before a staging schema rejects the pull.
+    """
+    headers = page_headers(first_fetches(pages))
+    layouts = headers.groupBy("pull_date", "header").agg(
+        F.count(F.lit(1)).alias("_pages"), F.min("page_no").alias("_first_page")
+    )
+    common = layouts.groupBy("pull_date").agg(
+        F.max_by("header", F.struct("_pages", (-F.col("_first_page")).alias("_rank"))).alias("common_header")
+    )
+    odd = headers.join(common, "pull_date").where(F.col("header") != F.col("common_header"))
+    return odd.select(
+        "pull_date",
+        "page_no",
+        "fetch_id",
+        "header",
+        "common_header",
+        F.array_except("common_header", "header").alias("missing_fields"),
+        F.array_except("header", "common_header").alias("extra_fields"),
+    )

@@ -600,3 +600,8 @@ def stream_blob_flatten(spark: SparkSession, root: str, max_files_per_trigger: i
 def header_layout_changes(spark: SparkSession, root: str) -> DataFrame:
     """Fields added to or removed from the fetched pages' header between pulls."""
     return reports.header_layout_changes(Tables(spark, root).csv_pages)
+
+
+def page_layouts_within_pull(spark: SparkSession, root: str) -> DataFrame:
+    """Pages whose header differs from their pull's most common header."""
+    return reports.page_layouts_within_pull(Tables(spark, root).csv_pages)

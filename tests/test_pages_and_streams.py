@@ -136,3 +136,32 @@ def test_header_layout_changes_between_pulls(spark):
         (dt.date(2024, 6, 24), D2, "b", "added"),
         (dt.date(2024, 6, 24), D2, "d", "added"),
     ])
+
+
+def test_page_layouts_within_pull(spark):
+    from starload.analyses.reports import page_layouts_within_pull
+
+    # Pages made up for the test: pull D1 has two pages with the usual header,
+    # one that drops a field and adds another, one that only reorders, and a
+    # refetch whose later odd header must not count; pull D2 ties two layouts.
+    pages = spark.createDataFrame(
+        [
+            (1, D1, 1, "a,b,c\n1,2,3\n"),
+            (2, D1, 2, "a,b,c\n"),
+            (3, D1, 3, "a,c,d\n1,3,4\n"),
+            (4, D1, 4, "c,b,a\n"),
+            (5, D1, 1, "x,y\n"),
+            (6, D2, 2, "p,q\n"),
+            (7, D2, 1, "q\n"),
+        ],
+        "fetch_id long, pull_date date, page_no int, body string",
+    )
+    got = sorted(
+        (r.pull_date, r.page_no, r.fetch_id, tuple(r.header), tuple(r.common_header), tuple(r.missing_fields), tuple(r.extra_fields))
+        for r in page_layouts_within_pull(pages).collect()
+    )
+    assert got == [
+        (D1, 3, 3, ("a", "c", "d"), ("a", "b", "c"), ("b",), ("d",)),
+        (D1, 4, 4, ("c", "b", "a"), ("a", "b", "c"), (), ()),
+        (D2, 2, 6, ("p", "q"), ("q",), (), ("p",)),
+    ]
