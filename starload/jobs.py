@@ -536,6 +536,36 @@ def replay_full_loads(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, summaries).select("version", "pull_date", "table_name", "row_count")
 
 
+def compact_accumulated_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Load every pull in date order in append mode, so the accumulated fact
+    spans one folder of new rows per pull, then compact it into one folder.
+
+    Returns the fact's layout before and after (``stage`` 'appended' and
+    'compacted': version, folders, files, row_count) and ``rows_differing``,
+    the rows in one version and not the other counted with multiplicity in
+    both directions, which is 0 when the rewrite kept every row exactly.
+    """
+    t = Tables(spark, root)
+    extract = t.inspection_extract
+    pulls = [r[0] for r in extract.select("pull_date").distinct().orderBy("pull_date").collect()]
+    wh = _warehouse(spark, root, "compact")
+    for pull in pulls:
+        day = pull.isoformat()
+        load_run(spark, wh, staged_pull(extract, day), t.field_catalog, as_of=day)
+    appended = wh.current()
+    compacted = wh.compact("inspection_fact")
+    before = wh.table("inspection_fact", appended)
+    after = wh.table("inspection_fact", compacted)
+    differing = before.exceptAll(after).unionAll(after.exceptAll(before)).count()
+    layouts = wh.layout("inspection_fact", appended).withColumn("stage", F.lit("appended")).unionByName(
+        wh.layout("inspection_fact", compacted).withColumn("stage", F.lit("compacted"))
+    )
+    return layouts.select(
+        "stage", "version", "table_name", "folders", "files", "row_count",
+        F.lit(differing).cast("long").alias("rows_differing"),
+    )
+
+
 def publish_run_version(spark: SparkSession, root: str) -> DataFrame:
     """Write the typed table and the star as one run, check the dimension keys
     and the fact's references, and publish all five tables together only when

@@ -95,8 +95,46 @@ class Warehouse:
         ]
         return reduce(DataFrame.unionByName, parts)
 
+    def layout(self, name: str, version: Version | None = None) -> DataFrame:
+        """One row for a table of a version: version, table_name, folders,
+        files and row_count. The row count comes from Parquet footers."""
+        v = version or self.current()
+        if v is None or name not in v.paths:
+            raise KeyError(f"table {name} is not published in {self.root}")
+        df = self.spark.read.parquet(*v.paths[name])
+        return df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(v.number).alias("version"),
+            F.lit(name).alias("table_name"),
+            F.lit(len(v.paths[name])).alias("folders"),
+            F.lit(len(df.inputFiles())).alias("files"),
+            "row_count",
+        )
+
     # -- writing ------------------------------------------------------------
 
+    def compact(self, name: str, max_records_per_file: int = 0) -> Version:
+        """Rewrite a table that spans many folders of small files into one
+        folder of large files and publish that as the next version.
+
+        The rows are copied exactly: no shuffle, no sort, no dedup. The file
+        source already packs small input files into read partitions of up to
+        ``spark.sql.files.maxPartitionBytes`` each, so each written file holds
+        about that much input; ``max_records_per_file`` (0 = no bound) caps
+        rows per file as well. Other tables keep their folders, and readers of
+        the previous version are unaffected until the manifest is written.
+        """
+        run = self.new_run()
+        path = run._new_folder(name)
+        (
+            run.previous(name)
+            .write.mode("errorifexists")
+            .option("maxRecordsPerFile", max_records_per_file)
+            .parquet(path)
+        )
+        run.written[name] = (path,)
+        return run.publish()
+
+
     def new_run(self) -> "Run":
         return Run(self, self.current())
 

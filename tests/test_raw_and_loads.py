@@ -161,3 +161,37 @@ def test_run_stopped_after_raw_publishes_nothing(spark):
 def test_unknown_dataset_fails_before_work(spark):
     with pytest.raises(KeyError, match="unknown dataset"):
         jobs.run_named_dataset(spark, "/nonexistent", name="no_such_dataset")
+
+
+def test_compaction_keeps_rows_and_other_tables(spark):
+    wh = Warehouse(spark, scratch_path(spark, "compact-unit"))
+    schema = "k int, name string"
+    # Repeated rows and nulls must survive the rewrite exactly.
+    parts = [[(1, "a"), (1, "a"), (None, "b")], [(2, None)], [(3, "c"), (None, None)]]
+    folders = []
+    for i, rows in enumerate(parts):
+        path = f"{wh.root}/input/part{i}"
+        spark.createDataFrame(rows, schema).write.parquet(path)
+        folders.append(path)
+    spark.createDataFrame([(7,)], "x int").write.parquet(f"{wh.root}/input/other")
+    first = wh.publish_paths({"fact": folders, "other": f"{wh.root}/input/other"})
+    second = wh.compact("fact")
+    assert len(second.paths["fact"]) == 1
+    assert second.paths["other"] == first.paths["other"]
+
+    def key(r):
+        return tuple((v is None, v) for v in r)
+
+    expected = sorted((r for rows in parts for r in rows), key=key)
+    assert sorted(map(tuple, wh.table("fact", second).collect()), key=key) == expected
+    assert sorted(map(tuple, wh.table("fact", first).collect()), key=key) == expected
+    layout = wh.layout("fact", second).first()
+    assert (layout.folders, layout.row_count) == (1, 6)
+
+
+def test_compact_accumulated_fact(spark):
+    rows = {r.stage: r for r in jobs.compact_accumulated_fact(spark, data_dir("sf0.001")).collect()}
+    assert rows["compacted"].folders == 1
+    assert rows["appended"].row_count == rows["compacted"].row_count
+    assert rows["compacted"].version == rows["appended"].version + 1
+    assert rows["appended"].rows_differing == 0
