@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -158,6 +159,24 @@ def _regions(x: np.ndarray, rows: np.ndarray, index: BenchmarkIndex, limits: Lea
     return sorted(found)
 
 
+def _blocks(spark: SparkSession, benchmark: DataFrame, limits: LeakLimits) -> Iterator[Broadcast]:
+    """The benchmark's indexes, each small enough to send to every task."""
+    items = benchmark.where("text is not null").select("item_id", "text")
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = -(-size // limits.block_bytes)
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
+        yield spark.sparkContext.broadcast(BenchmarkIndex(sorted(map(tuple, rows), key=lambda r: (r[0] is None, r[0] or 0, r[1])), limits))
+
+
+def _leaks(texts: pa.Array, index: BenchmarkIndex, limits: LeakLimits) -> Iterator[tuple[int, int, int, int, int]]:
+    """(row, item id, start, end, edits) of every leak, in byte places of the text."""
+    for first, offsets, data in text_blocks(texts):
+        x, rows, places = _shrink(offsets, data)
+        for r, item, start, end, edits in _regions(x, rows, index, limits):
+            yield first + r, index.ids[item], int(places[start] - offsets[r]), int(places[end - 1] + 1 - offsets[r]), edits
+
+
 def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, limits: LeakLimits = LeakLimits()) -> DataFrame:
     """One row per benchmark passage found: ``doc_id, item_id, start, end, edits``.
 
@@ -166,42 +185,37 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, limit
     letters match nothing. The benchmark may be of any size: it is searched for
     in blocks, and every block meets every document.
     """
-    items = benchmark.where("text is not null").select("item_id", "text")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = -(-size // limits.block_bytes)
-    schema = T.StructType([docs.schema["doc_id"], benchmark.schema["item_id"], *[T.StructField(n, T.LongType()) for n in ("start", "end", "edits")]])
-    found = [
-        _search(spark, docs, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block), limits, schema) for block in range(blocks)
-    ]
-    if not found:
-        return spark.createDataFrame([], schema)
-    leaks = found[0]
-    for more in found[1:]:
-        leaks = leaks.unionAll(more)
-    return leaks
-
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("item_id", T.LongType()), *[T.StructField(n, T.LongType()) for n in ("start", "end", "edits")]])
+    kinds = [pa.int64()] * 4
 
-def _search(spark: SparkSession, docs: DataFrame, items: DataFrame, limits: LeakLimits, schema: T.StructType) -> DataFrame:
-    """Leaks of one block of items, which is small enough to send to every task."""
-    index = BenchmarkIndex(sorted((tuple(r) for r in items.distinct().collect()), key=lambda r: (r[0] is None, r[0] or 0, r[1])), limits)
-    shared = spark.sparkContext.broadcast(index)
-    kinds = pa.schema([("item_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("edits", pa.int64())])
+    def search(index: Broadcast):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if leaks := list(_leaks(batch.column("text"), index.value, limits)):
+                    rows, *columns = zip(*leaks)
+                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows)), *map(pa.array, columns, kinds)], schema.names)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
-        for batch in batches:
-            for first, offsets, data in text_blocks(batch.column("text")):
-                x, rows, places = _shrink(offsets, data)
-                leaks = _regions(x, rows, index, limits)
-                if leaks:
-                    owners = [first + r for r, *_ in leaks]
-                    columns = [[index.ids[k] for _, k, *_ in leaks], [int(places[s] - offsets[r]) for r, _, s, _, _ in leaks], [int(places[e - 1] + 1 - offsets[r]) for r, _, _, e, _ in leaks], [n for *_, n in leaks]]
-                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owners)), *[pa.array(c, k.type) for c, k in zip(columns, kinds)]], ["doc_id", *kinds.names])
+        return docs.select("doc_id", "text").mapInArrow(run, schema)
 
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    leaks = spark.createDataFrame([], schema)
+    for index in _blocks(spark, benchmark, limits):
+        leaks = leaks.unionAll(search(index))
+    return leaks
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, limits: LeakLimits = LeakLimits()) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage."""
-    leaking = find_leaks(spark, docs, benchmark, limits).select("doc_id").distinct()
-    return docs.join(leaking, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the documents that hold a benchmark passage, in one pass
+    per block of the benchmark."""
+
+    def clean(index: Broadcast):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                kept = np.ones(batch.num_rows, bool)
+                kept[[row for row, *_ in _leaks(batch.column("text"), index.value, limits)]] = False
+                yield batch.filter(pa.array(kept))
+
+        return run
+
+    for index in _blocks(spark, benchmark, limits):
+        docs = docs.mapInArrow(clean(index), docs.schema)
+    return docs

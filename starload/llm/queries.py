@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm import decontamination, near_duplicates, quality_classifier, quality_rules, sharding, source_mixing, toxicity, url_filter
+from starload.llm import decontamination, html_main_text, near_duplicates, quality_classifier, quality_rules, repeated_passages, sharding, source_mixing, toxicity, url_filter
 from starload.sources.tables import read_table
 
 SHARDS = 16
@@ -67,3 +67,13 @@ def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
 def mix_document_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Repeat documents so that small sources gain weight; ``copy`` numbers the copies."""
     return source_mixing.mix_sources(read_table(spark, folder, "documents"), copy_column="copy")
+
+
+def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every page."""
+    return html_main_text.extract_main_text(spark, read_table(spark, folder, "pages"))
+
+
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove 50-byte passages that a document of smaller id already holds."""
+    return repeated_passages.remove_repeated_passages(spark, read_table(spark, folder, "documents")).drop("kept_text")

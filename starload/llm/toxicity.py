@@ -277,29 +277,48 @@ def _calibrate(margins: np.ndarray, labels: np.ndarray, share: float) -> tuple[f
     return max(float(w[0]), 0.0), float(w[1])
 
 
+def _tops(texts: pa.Array, weights: np.ndarray, bias: float) -> Iterator[np.ndarray]:
+    """Highest word score of each text (-3 without words), in blocks of rows."""
+    for _, offsets, data in text_blocks(texts, 1 << 18):
+        x, place = _letters(offsets, data)
+        starts, ends = _words(x)
+        top = np.full(len(offsets) - 1, -3.0)
+        if len(starts):
+            scores = word_scores(x, starts, ends, weights) + bias
+            firsts = np.searchsorted(starts, place)
+            filled = np.flatnonzero(firsts[1:] > firsts[:-1])
+            if len(filled):
+                top[filled] = np.maximum.reduceat(scores, firsts[:-1][filled])
+        yield top
+
+
 def _highest_scores(docs: DataFrame, weights: np.ndarray, bias: float) -> DataFrame:
-    """``doc_id`` and the highest word score of every text (-3 without words)."""
+    """``doc_id`` and the highest word score of every text."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)  # 2 ** _BITS numbers
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, offsets, data in text_blocks(batch.column("text"), 1 << 18):
-                x, place = _letters(offsets, data)
-                starts, ends = _words(x)
-                top = np.full(len(offsets) - 1, -3.0)
-                if len(starts):
-                    scores = word_scores(x, starts, ends, shared.value) + bias
-                    firsts = np.searchsorted(starts, place)
-                    filled = np.flatnonzero(firsts[1:] > firsts[:-1])
-                    if len(filled):
-                        top[filled] = np.maximum.reduceat(scores, firsts[:-1][filled])
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(top)), pa.array(top)], ["doc_id", "top"])
+            tops = [np.zeros(0), *_tops(batch.column("text"), shared.value, bias)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate(tops))], ["doc_id", "top"])
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, top double")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every whole text; no words: near 0."""
-    top = _highest_scores(docs, model.weights, model.bias)
     odds = F.greatest(F.least(F.col("top"), F.lit(_SURE)), F.lit(-_SURE)) * model.slope + model.intercept
-    return top.select("doc_id", (1 / (1 + F.exp(-odds))).alias("score"))
+    return _highest_scores(docs, model.weights, model.bias).select("doc_id", (1 / (1 + F.exp(-odds))).alias("score"))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
+    """``docs`` without those that score ``threshold`` or more, in one pass."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for batch in batches:
+            top = np.concatenate([np.zeros(0), *_tops(batch.column("text"), model.weights, model.bias)])
+            odds = np.clip(top, -_SURE, _SURE) * model.slope + model.intercept
+            yield batch.filter(pa.array(1 / (1 + np.exp(-odds)) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
