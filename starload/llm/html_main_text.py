@@ -67,7 +67,7 @@ class Page:
 
 def read_page(source: str) -> Page:
     """Elements and text pieces of a page, however broken its markup is."""
-    page = Page([_Element("", "", -1, False, 0)])
+    page = Page([_Element("", "/", -1, False, 0)])
     elements, pieces, open_ = page.elements, page.pieces, [0]
 
     def text(raw: str) -> None:
@@ -123,7 +123,7 @@ def read_page(source: str) -> Page:
         names = [n for m in _ATTRIBUTE.finditer(attributes) for n in (m[2] or m[3] or m[4] or "").split()] if "=" in attributes else []
         classes = sorted({re.sub(r"\d+", "", n) for m in _ATTRIBUTE.finditer(attributes) if m[1].lower() == "class" for n in (m[2] or m[3] or m[4] or "").split()}) if names else []
         aside = tag in _ASIDE or tag not in ("html", "body") and any(_ASIDE_NAMES.fullmatch(n) for n in names)
-        elements.append(_Element(tag, f"{elements[open_[-1]].path}/{'.'.join([tag, *classes])}", open_[-1], aside, len(pieces)))
+        elements.append(_Element(tag, f"{elements[open_[-1]].path.rstrip('/')}/{'.'.join([tag, *classes])}", open_[-1], aside, len(pieces)))
         open_.append(len(elements) - 1)
     text(source[at:])
     close(0)

@@ -53,7 +53,7 @@ def hashed_ngrams(offsets: np.ndarray, data: np.ndarray, bits: int) -> tuple[np.
     cut[1:] = kind[1:] != kind[:-1]
     cut[offsets[:-1][offsets[:-1] < len(data)]] = True
     starts = np.flatnonzero(cut)
-    ends = np.append(starts[1:], len(data))
+    ends = np.append(starts[1:], len(data))[: len(starts)]
     words = kind[starts] != 0
     starts, ends = starts[words], ends[words]
     firsts = np.searchsorted(starts, offsets)
