@@ -35,12 +35,12 @@ BROADCAST_IDS = 1_000_000
 class NearDuplicatePlan:
     """Shingles of ``words`` words; documents are linked if 100 x shared shingles
     is at least ``percent`` x all shingles of both. At a similarity of 0.8, the
-    chance that no table key is shared is 1 in 2,700."""
+    chance that no table key is shared is 1 in 1,300; at 0.85, 1 in 32,000."""
 
     words: int = 5
     percent: int = 80
-    bands: int = 12
-    rows: int = 3
+    bands: int = 15
+    rows: int = 4
 
 
 def shingle_sets(offsets: np.ndarray, data: np.ndarray, words: int) -> list[np.ndarray]:
