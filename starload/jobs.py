@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starload.analyses import reports
 from starload.functions.json import read_text_fields
@@ -24,7 +25,7 @@ from starload.loads.run import (
     seed_warehouse,
     write_pull_snapshots,
 )
-from starload.operators.raw import flatten_blobs, pack_rows, typed_from_text
+from starload.operators.raw import flatten_blobs, pack_rows, raw_rows, typed_from_text
 from starload.operators.relational import null_safe_difference, recent_rows
 from starload.plans import registry
 from starload.plans.dataset import EXTRACT_META, FACT_COLUMNS, SNAPSHOT_KEYS, SOURCE_KEYS, TABLES
@@ -36,7 +37,7 @@ from starload.sources import inference
 from starload.streaming import blobs as blob_stream
 from starload.streaming import pages as page_stream
 from starload.sources.extract import drop_repeated_headers, pull_rows, staged_pull
-from starload.sources.pages import first_fetches, parse_pages, staging_schema
+from starload.sources.pages import first_fetches, page_fields, page_headers, parse_pages, staging_schema
 from starload.sources.tables import read_table, table_path
 
 CURRENT_PULL = "2024-06-17"
@@ -223,8 +224,10 @@ def staging_schema_from_header(spark: SparkSession, root: str) -> DataFrame:
 
 
 def infer_column_types(spark: SparkSession, root: str) -> DataFrame:
-    records = parse_pages(Tables(spark, root).csv_pages)
-    return inference.infer_types(inference.record_values(records))
+    pages = Tables(spark, root).csv_pages
+    # Fields that only pages without records name have no values, but belong in the draft.
+    named = page_headers(pages).select(F.explode("header").alias("field_name"), F.lit(None).cast("string").alias("value")).distinct()
+    return inference.infer_types(inference.record_values(parse_pages(pages)).unionAll(named))
 
 
 def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
@@ -234,15 +237,12 @@ def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return read_csv(spark, path, rows.schema)
 
 
-SNAPSHOT_SCHEMA_DDL = ", ".join(["page_no INT", "record_no INT"] + [f"{k} STRING" for k in SNAPSHOT_KEYS] + ["pull_date DATE"])
 
 
 def pull_pages_to_snapshot(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "snapshots")
     write_pull_snapshots(Tables(spark, root).csv_pages, path)
-    from pyspark.sql.types import _parse_datatype_string
-
-    back = read_csv(spark, path, _parse_datatype_string(SNAPSHOT_SCHEMA_DDL))
+    back = read_csv(spark, path, _snapshot_schema(SNAPSHOT_KEYS))
     return back.select("pull_date", "page_no", "record_no", *SNAPSHOT_KEYS)
 
 
@@ -256,7 +256,7 @@ def json_field_access(spark: SparkSession, root: str, keys=("camis", "dba", "cui
 
 def pack_extract_to_raw(spark: SparkSession, root: str, pull: str = CURRENT_PULL) -> DataFrame:
     rows = staged_pull(Tables(spark, root).inspection_extract, pull)
-    raw = _write_version(spark, root, "pack", "inspection_blobs", pack_rows(rows, SOURCE_KEYS))
+    raw = _write_version(spark, root, "pack", "inspection_blobs", raw_rows(pack_rows(rows, SOURCE_KEYS), pull))
     return raw.select("data_blob")
 
 
@@ -269,7 +269,7 @@ def extract_to_typed_rows(spark: SparkSession, root: str, pull: str = CURRENT_PU
     rows = staged_pull(Tables(spark, root).inspection_extract, pull)
     wh = _warehouse(spark, root, "extract-to-typed")
     run = wh.new_run()
-    raw = run.write("inspection_blobs", pack_rows(rows.select(*SOURCE_KEYS), SOURCE_KEYS))
+    raw = run.write("inspection_blobs", raw_rows(pack_rows(rows.select(*SOURCE_KEYS), SOURCE_KEYS), pull))
     run.write("inspections", flatten_blobs(raw))
     return wh.table("inspections", run.publish())
 
@@ -280,7 +280,7 @@ def pages_to_typed_rows(spark: SparkSession, root: str, pull: str = CURRENT_PULL
     blobs = records.select(F.to_json(F.map_from_arrays("header", "values")).alias("data_blob"))
     wh = _warehouse(spark, root, "pages-to-typed")
     run = wh.new_run()
-    raw = run.write("inspection_blobs", blobs)
+    raw = run.write("inspection_blobs", raw_rows(blobs, pull))
     run.write("inspections", flatten_blobs(raw))
     return wh.table("inspections", run.publish())
 
@@ -402,10 +402,9 @@ def quality_gate_report(spark: SparkSession, root: str, pull: str = CURRENT_PULL
 
 # --- Whole runs -------------------------------------------------------------
 
-def _snapshot_schema():
-    from pyspark.sql.types import _parse_datatype_string
-
-    return _parse_datatype_string(SNAPSHOT_SCHEMA_DDL)
+def _snapshot_schema(names) -> T.StructType:
+    fields = [("page_no", T.IntegerType()), ("record_no", T.IntegerType()), *[(n, T.StringType()) for n in names], ("pull_date", T.DateType())]
+    return T.StructType([T.StructField(*f) for f in fields])
 
 
 def staged_text_for_pull(spark: SparkSession, root: str, pull: str, entry=None) -> DataFrame:
@@ -418,8 +417,9 @@ def staged_text_for_pull(spark: SparkSession, root: str, pull: str, entry=None)
     pages = pull_rows(read_table(spark, root, entry.pages_table), pull)
     if pages.select("page_no").take(1):
         path = scratch_path(spark, "snapshots")
-        write_pull_snapshots(pages, path)
-        return pull_rows(read_csv(spark, path, _snapshot_schema()), pull)
+        names = page_fields(pages)
+        write_pull_snapshots(pages, path, names)
+        return pull_rows(read_csv(spark, path, _snapshot_schema(names)), pull)
     return pull_rows(read_table(spark, root, entry.extract_table), pull)
 
 

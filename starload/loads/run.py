@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.loads import star
-from starload.operators.raw import flatten_blobs, pack_rows
+from starload.operators.raw import flatten_blobs, pack_rows, raw_rows
 from starload.operators.relational import null_safe_difference
-from starload.plans.dataset import FACT_COLUMNS, SNAPSHOT_KEYS, SOURCE_KEYS, STAR_SCHEMAS
+from starload.plans.dataset import FACT_COLUMNS, SNAPSHOT_KEYS, STAR_SCHEMAS
 from starload.quality.checks import quality_gate_report
 from starload.sinks.versions import Run, Version, Warehouse
 from starload.sources.extract import drop_repeated_headers
@@ -55,6 +55,10 @@ def seed_warehouse(warehouse: Warehouse, table_paths: Mapping[str, str]) -> Vers
     return warehouse.publish_paths(dict(table_paths))
 
 
+# Columns that say where a staged row came from; all others are source fields.
+RECORD_KEYS = ("pull_date", "page_no", "record_no")
+
+
 def _previous_star(spark: SparkSession, run: Run) -> dict[str, DataFrame]:
     empty = empty_star(spark)
     if run.base is None:
@@ -92,15 +96,12 @@ def load_run(
         if stop_after == step:
             raise StoppedEarly(f"stopped after {step}; version {run.base.number if run.base else 0} stays published")
 
-    rows = drop_repeated_headers(staged_text)
-    packed_keys = [k for k in SNAPSHOT_KEYS if k in rows.columns]
+    # Whatever fields the pull delivered go into the raw layer, also unknown ones.
+    packed_keys = [c for c in staged_text.columns if c not in RECORD_KEYS]
+    rows = drop_repeated_headers(staged_text, packed_keys)
     raw = run.write(
         "inspection_blobs",
-        pack_rows(rows, packed_keys).select(
-            F.monotonically_increasing_id().alias("blob_id"),
-            F.to_timestamp(F.lit(as_of)).cast("timestamp_ntz").alias("loaded_at"),
-            "data_blob",
-        ),
+        raw_rows(pack_rows(rows, packed_keys), as_of),
     )
     checkpoint("raw")
     typed = run.write("inspections", flatten_blobs(raw))
@@ -134,9 +135,9 @@ def pages_to_staged_text(pages: DataFrame, names=SNAPSHOT_KEYS) -> DataFrame:
     return field_columns(parse_pages(first_fetches(pages)), names)
 
 
-def write_pull_snapshots(pages: DataFrame, path: str) -> DataFrame:
+def write_pull_snapshots(pages: DataFrame, path: str, names=SNAPSHOT_KEYS) -> DataFrame:
     """Write one dated CSV snapshot folder per pull (``pull_date=YYYY-MM-DD``)
     and return the parsed records that were written."""
-    records = pages_to_staged_text(pages)
+    records = pages_to_staged_text(pages, names)
     write_csv(records, path, partition_by=["pull_date"])
     return records

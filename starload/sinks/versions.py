@@ -12,7 +12,11 @@ Layout under the warehouse root::
 
     tables/<name>/v<version>-<run>/     Parquet files written by one run
     reports/v<version>-<run>/           the run's quality report
-    manifests/version=<n>/              one JSON file: table_name, path, run_id
+    manifests/version=<n>/attempt=<id>/ one JSON file: table_name, path, run_id
+
+The manifest is a single file that appears by a rename. A run that dies while
+writing it leaves an attempt without a file, which readers do not see, and the
+next run publishes the same version number from a folder of its own.
 
 A table that a run does not change keeps its previous paths in the new
 manifest, so publishing never copies unchanged data. A table may span
@@ -36,7 +40,7 @@ from starload.quality.checks import gate_failures
 
 
 # Manifest rows; ``version`` comes from the ``version=<n>`` folder name.
-MANIFEST_SCHEMA = "table_name string, path string, run_id string, version int"
+MANIFEST_SCHEMA = "table_name string, path string, run_id string, version int, attempt string"
 
 
 class GateFailed(RuntimeError):
@@ -150,7 +154,7 @@ class Warehouse:
         merged.update({name: (p,) if isinstance(p, str) else tuple(p) for name, p in paths.items()})
         rows = [(name, path, run_id) for name, ps in sorted(merged.items()) for path in ps]
         manifest = self.spark.createDataFrame(rows, "table_name string, path string, run_id string")
-        manifest.coalesce(1).write.mode("errorifexists").json(f"{self.root}/manifests/version={number}")
+        manifest.coalesce(1).write.mode("errorifexists").json(f"{self.root}/manifests/version={number}/attempt={uuid.uuid4().hex[:12]}")
         return Version(number, merged)
 
 

@@ -54,24 +54,21 @@ def csv_records(body: str) -> Iterator[list]:
 
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = {"pull_date": [], "page_no": [], "record_no": [], "header": [], "values": []}
         for pull_date, page_no, body in zip(batch["pull_date"], batch["page_no"], batch["body"]):
             reader = csv_records(body)
             header = next(reader, None)
             if header is None:
                 continue
+            records = []
             for n, values in enumerate(reader, start=1):
                 if len(values) != len(header):
                     raise ValueError(
                         f"page {pull_date} #{page_no}: record {n} has {len(values)} fields, "
                         f"header has {len(header)}"
                     )
-                out["pull_date"].append(pull_date)
-                out["page_no"].append(page_no)
-                out["record_no"].append(n)
-                out["header"].append(header)
-                out["values"].append(values)
-        yield pd.DataFrame(out)
+                records.append((pull_date, page_no, n, header, values))
+            if records:  # an empty frame would have no column types
+                yield pd.DataFrame(records, columns=["pull_date", "page_no", "record_no", "header", "values"])
 
 
 def _header_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -112,6 +109,12 @@ def page_headers(pages: DataFrame) -> DataFrame:
     return pages.select(*PAGE_KEYS, "fetch_id", "body").mapInPandas(_header_batches, HEADER_SCHEMA)
 
 
+def page_fields(pages: DataFrame) -> list[str]:
+    """Every field named in the header of any page, in header order."""
+    fields = page_headers(pages).select(F.posexplode("header").alias("place", "name"))
+    return [r["name"] for r in fields.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name").collect()]
+
+
 def field_value(name: str) -> Column:
     """Value of the header field ``name`` in a parsed record, NULL when absent."""
     pos = F.array_position(F.col("header"), F.lit(name))

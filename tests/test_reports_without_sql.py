@@ -29,7 +29,7 @@ def test_approx_distinct_within_error(spark, folder):
              .agg(F.countDistinct("camis").alias("n")).collect()}
     assert est.keys() == exact.keys()
     for z, n in exact.items():
-        assert abs(est[z] - n) <= max(1.0, 0.1 * n), (z, est[z], n)
+        assert abs(est[z] - n) <= 0.1 * n, (z, est[z], n)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
