@@ -2,8 +2,8 @@
 
 Jobs that write intermediate tables (snapshots, new dimension versions, stream
 sinks) put them under the cluster's shared checkpoint folder, which the session
-names in ``spark.checkpoint.dir``. Nothing is ever written to a machine-local
-temporary folder.
+names in ``spark.checkpoint.dir``. Only a single-process session without that
+setting gets a temporary folder on its own machine.
 """
 
 from __future__ import annotations
