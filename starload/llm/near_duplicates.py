@@ -2,14 +2,15 @@
 
 A document is its set of word shingles. Two small collections of hash bands are
 computed, and every pair of a band of the first and one of the second forms the
-key of a table: 12 and 12 bands give 144 tables for the minhashes of 24 bands.
+key of a table: 15 and 15 bands give 225 tables for the minhashes of 30 bands.
 Documents that share a table key are candidates; whether two are linked is then
 decided on their full sets.
 
 Documents with equal sets are one class, which takes part once. Within a table
 key, all classes are compared with the smallest one first. Only classes that are
-not yet in one component after that are compared with each other, so a large
-group of near copies costs as many comparisons as it has members.
+not yet in one component after that are compared with each other, unless their
+distances from the first class already rule a link out. A large group of near
+copies that are all linked costs as many comparisons as it has members.
 """
 
 from __future__ import annotations
@@ -126,12 +127,14 @@ def _table_keys(classes: DataFrame, plan: NearDuplicatePlan) -> DataFrame:
     return pairs.select(F.xxhash64("l", "r").alias("key"), "id", "size")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each pair (``a``, ``b``) with the distance of its full sets (1 - similarity)
+    and whether they are similar enough to be ``linked``."""
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_set"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    return both.where(100 * common >= percent * (F.size("a_set") + F.size("b_set") - common)).select("a", "b")
+    counted = both.select("a", "b", F.size(F.array_intersect("a_set", "b_set")).alias("common"), (F.size("a_set") + F.size("b_set")).alias("sizes"))
+    union = F.col("sizes") - F.col("common")
+    return counted.select("a", "b", (1 - F.col("common") / union).alias("distance"), (100 * F.col("common") >= percent * union).alias("linked"))
 
 
 def _sets_of(spark: SparkSession, docs: DataFrame, pairs: DataFrame, plan: NearDuplicatePlan) -> DataFrame:
@@ -162,7 +165,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, plan: NearDuplicatePla
     heads = tables.groupBy("key").agg(F.min(F.struct("id", "size")).alias("head"), F.max("id").alias("last")).where("head.id < last")
     near = tables.join(heads, "key").where((F.col("id") != F.col("head.id")) & fits(F.col("size"), F.col("head.size")))
     first = materialize(near.select(F.col("head.id").alias("a"), F.col("id").alias("b")).distinct(), spark, "pairs")
-    links = materialize(_linked(first, _sets_of(spark, docs, first, plan), plan.percent), spark, "links")
+    compared = materialize(_compared(first, _sets_of(spark, docs, first, plan), plan.percent), spark, "compared")
+    links = compared.where("linked").select("a", "b")
     found = connected_components(spark, links)
 
     # Members of one table key in different components: all but the largest component meet the others.
@@ -170,15 +174,20 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, plan: NearDuplicatePla
     marked = materialize(marked, spark, "marked")
     counts = marked.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
     mixed = counts.groupBy("key").agg(F.count(F.lit(1)).alias("components"), F.max(F.struct("n", "component")).alias("main")).where("components > 1")
-    split = marked.join(mixed.select("key", F.col("main.component").alias("main")), "key")
-    minor = split.where("component <> main").select("key", F.col("id").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("a_component"))
+    mixed = mixed.join(heads.select("key", F.col("head.id").alias("head")), "key").select("key", F.col("main.component").alias("main"), "head")
+    far = compared.select(F.col("a").alias("head"), F.col("b").alias("id"), "distance")
+    split = materialize(marked.join(mixed, "key").join(far, ["head", "id"], "left").withColumn("distance", F.when(F.col("id") == F.col("head"), 0.0).otherwise(F.col("distance"))), spark, "split")
+    minor = split.where("component <> main").select("key", F.col("id").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("a_component"), F.col("distance").alias("a_distance"))
+    # Distances of sets obey the triangle inequality: members that lie at very
+    # different distances from the key's first member cannot be close to each other.
+    near_enough = F.coalesce(F.abs(F.col("distance") - F.col("a_distance")) <= 1 - plan.percent / 100 + 1e-9, F.lit(True))
     meet = split.join(minor, "key").where(
-        (F.col("component") != F.col("a_component")) & ((F.col("component") == F.col("main")) | (F.col("component") < F.col("a_component"))) & fits(F.col("size"), F.col("a_size"))
+        (F.col("component") != F.col("a_component")) & ((F.col("component") == F.col("main")) | (F.col("component") < F.col("a_component"))) & fits(F.col("size"), F.col("a_size")) & near_enough
     )
     ordered = meet.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
     second = materialize(ordered.join(first, ["a", "b"], "left_anti"), spark, "pairs")
     if not second.isEmpty():
-        more = materialize(_linked(second, _sets_of(spark, docs, second, plan), plan.percent), spark, "links")
+        more = materialize(_compared(second, _sets_of(spark, docs, second, plan), plan.percent).where("linked").select("a", "b"), spark, "links")
         if not more.isEmpty():
             found = connected_components(spark, links.unionAll(more))
 
