@@ -8,9 +8,10 @@ decided on their full sets.
 
 Documents with equal sets are one class, which takes part once. Within a table
 key, all classes are compared with the smallest one first. Only classes that are
-not yet in one component after that are compared with each other, unless their
-distances from the first class already rule a link out. A large group of near
-copies that are all linked costs as many comparisons as it has members.
+not yet in one component after that are compared with each other, unless a link
+is already ruled out by their distances from the first class or by their parity
+bitmaps, which bound the number of shingles that only one of two sets has. Both
+bounds are exact, so no link is lost.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ from starload.session import materialize
 # Id lists up to this many rows (8 bytes each) travel to every task; longer ones are shuffled.
 BROADCAST_IDS = 1_000_000
 
+# Longs in a parity bitmap: 1,024 bits separate sets that differ in up to some 500 shingles.
+PARITY_WORDS = 16
+
 
 @dataclass(frozen=True)
 class NearDuplicatePlan:
@@ -65,11 +69,16 @@ def shingle_sets(offsets: np.ndarray, data: np.ndarray, words: int) -> list[np.n
     return out
 
 
+def _lists(table: np.ndarray) -> pa.ListArray:
+    """One list of longs per row."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(table) + 1) * table.shape[1], pa.int32()), pa.array(table.view(np.int64).ravel()))
+
+
 def _signatures(plan: NearDuplicatePlan):
     count = 2 * plan.bands * plan.rows
     seeds = mix(np.arange(1, count + 1, dtype=np.uint64))
     factors = mix(np.arange(count + 1, 2 * count + 1, dtype=np.uint64)) | np.uint64(1)
-    names = ["doc_id", "n_shingles", "set_low", "set_high", "bands"]
+    names = ["doc_id", "n_shingles", "set_low", "set_high", "bands", "parity"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,11 +88,15 @@ def _signatures(plan: NearDuplicatePlan):
                 filled = np.flatnonzero(sizes)
                 bands = np.zeros((len(sets), 2 * plan.bands), np.uint64)
                 low, high = np.zeros(len(sets), np.uint64), np.zeros(len(sets), np.uint64)
+                parity = np.zeros((len(sets), PARITY_WORDS), np.uint64)
                 if len(filled):
                     x = np.concatenate([sets[i] for i in filled])
                     begins = np.concatenate(([0], np.cumsum(sizes[filled])[:-1]))
                     low[filled] = np.add.reduceat(mix(x), begins)
                     high[filled] = np.add.reduceat(mix(x ^ np.uint64(0x5555)), begins)
+                    word, bit = (x >> np.uint64(6)) % np.uint64(PARITY_WORDS), np.uint64(1) << (x & np.uint64(63))
+                    for k in range(PARITY_WORDS):
+                        parity[filled, k] = np.bitwise_xor.reduceat(np.where(word == k, bit, np.uint64(0)), begins)
                     for k in range(count):
                         least = np.minimum.reduceat((x ^ seeds[k]) * factors[k], begins)
                         band = k // plan.rows
@@ -91,7 +104,7 @@ def _signatures(plan: NearDuplicatePlan):
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(row, len(sets)), pa.array(sizes, pa.int64()), pa.array(low.view(np.int64)), pa.array(high.view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * 2 * plan.bands, pa.int32()), pa.array(bands.view(np.int64).ravel())),
+                        _lists(bands), _lists(parity),
                     ],
                     names,
                 )
@@ -152,11 +165,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, plan: NearDuplicatePla
     null id is kept unless its text equals that of a document with an id.
     """
     signed = materialize(
-        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_signatures(plan), "doc_id long, n_shingles long, set_low long, set_high long, bands array<long>"), spark, "signatures"
+        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_signatures(plan), "doc_id long, n_shingles long, set_low long, set_high long, bands array<long>, parity array<long>"), spark, "signatures"
     )
     key = ["set_low", "set_high", "n_shingles"]
     classes = materialize(
-        signed.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands")).where("id is not null").withColumn("size", F.col("n_shingles")),
+        signed.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands"), F.min_by("parity", "doc_id").alias("parity")).where("id is not null").withColumn("size", F.col("n_shingles")),
         spark, "classes",
     )
     tables = materialize(_table_keys(classes, plan), spark, "tables")
@@ -176,13 +189,17 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, plan: NearDuplicatePla
     mixed = counts.groupBy("key").agg(F.count(F.lit(1)).alias("components"), F.max(F.struct("n", "component")).alias("main")).where("components > 1")
     mixed = mixed.join(heads.select("key", F.col("head.id").alias("head")), "key").select("key", F.col("main.component").alias("main"), "head")
     far = compared.select(F.col("a").alias("head"), F.col("b").alias("id"), "distance")
-    split = materialize(marked.join(mixed, "key").join(far, ["head", "id"], "left").withColumn("distance", F.when(F.col("id") == F.col("head"), 0.0).otherwise(F.col("distance"))), spark, "split")
-    minor = split.where("component <> main").select("key", F.col("id").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("a_component"), F.col("distance").alias("a_distance"))
+    split = marked.join(mixed, "key").join(far, ["head", "id"], "left").join(classes.select("id", "parity"), "id")
+    split = materialize(split.withColumn("distance", F.when(F.col("id") == F.col("head"), 0.0).otherwise(F.col("distance"))), spark, "split")
+    minor = split.where("component <> main").select("key", F.col("id").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("a_component"), F.col("distance").alias("a_distance"), F.col("parity").alias("a_parity"))
     # Distances of sets obey the triangle inequality: members that lie at very
     # different distances from the key's first member cannot be close to each other.
     near_enough = F.coalesce(F.abs(F.col("distance") - F.col("a_distance")) <= 1 - plan.percent / 100 + 1e-9, F.lit(True))
+    # A bit differs only where an odd number of shingles belongs to one set alone.
+    apart = sum((F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("a_parity")[k])) for k in range(PARITY_WORDS)), F.lit(0))
+    may_link = (100 + plan.percent) * apart <= (100 - plan.percent) * (F.col("size") + F.col("a_size"))
     meet = split.join(minor, "key").where(
-        (F.col("component") != F.col("a_component")) & ((F.col("component") == F.col("main")) | (F.col("component") < F.col("a_component"))) & fits(F.col("size"), F.col("a_size")) & near_enough
+        (F.col("component") != F.col("a_component")) & ((F.col("component") == F.col("main")) | (F.col("component") < F.col("a_component"))) & fits(F.col("size"), F.col("a_size")) & near_enough & may_link
     )
     ordered = meet.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
     second = materialize(ordered.join(first, ["a", "b"], "left_anti"), spark, "pairs")
