@@ -139,9 +139,14 @@ WHERE f.grade IS NOT NULL
 
 
 def superseded_fact_rows(fact: DataFrame) -> DataFrame:
-    """Fact rows older than their establishment's latest date in the fact."""
-    latest = fact.groupBy("restaurant_id").agg(F.max("inspection_date").alias("_latest"))
-    return fact.join(latest, "restaurant_id").where(F.col("inspection_date") < F.col("_latest")).select(*FACT_COLUMNS)
+    """Fact rows older than their establishment's latest date in the fact.
+
+    Every dated row is either at that date or older, so the older ones are an
+    anti-join on both columns, which spreads a busy establishment over its dates.
+    """
+    latest = fact.groupBy("restaurant_id").agg(F.max("inspection_date").alias("inspection_date"))
+    dated = fact.where("restaurant_id IS NOT NULL AND inspection_date IS NOT NULL")
+    return dated.join(latest, ["restaurant_id", "inspection_date"], "left_anti").select(*FACT_COLUMNS)
 
 
 SUPERSEDED_FACT_ROWS_SQL = """
@@ -153,7 +158,7 @@ WHERE f.inspection_date < m.d
 
 
 def addresses_without_facts(address_dim: DataFrame, fact: DataFrame) -> DataFrame:
-    return address_dim.join(fact.select("address_id"), "address_id", "left_anti")
+    return address_dim.join(fact.select("address_id").distinct(), "address_id", "left_anti")
 
 
 ADDRESSES_WITHOUT_FACTS_SQL = """

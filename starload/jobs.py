@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starload.analyses import reports
+from starload.analyses import reports, visits
 from starload.functions.json import read_text_fields
 from starload.loads import star
 from starload.loads.run import (
@@ -27,8 +27,9 @@ from starload.loads.run import (
 )
 from starload.operators.raw import flatten_blobs, pack_rows, raw_rows, typed_from_text
 from starload.operators.relational import null_safe_difference, recent_rows
+from starload.operators.repairs import merge_repeated_members, repoint
 from starload.plans import registry
-from starload.plans.dataset import EXTRACT_META, FACT_COLUMNS, SNAPSHOT_KEYS, SOURCE_KEYS, TABLES
+from starload.plans.dataset import ADDRESS_PARTS, EXTRACT_META, FACT_COLUMNS, SNAPSHOT_KEYS, SOURCE_KEYS, TABLES
 from starload.quality import checks
 from starload.session import scratch_path
 from starload.sinks.snapshot import read_csv, write_csv
@@ -38,6 +39,7 @@ from starload.streaming import blobs as blob_stream
 from starload.streaming import pages as page_stream
 from starload.sources.extract import drop_repeated_headers, pull_rows, staged_pull
 from starload.sources.pages import first_fetches, page_fields, page_headers, parse_pages, staging_schema
+from starload.sources.scan import scan_pages, trace_citations
 from starload.sources.tables import read_table, table_path
 
 CURRENT_PULL = "2024-06-17"
@@ -179,6 +181,18 @@ def score_quantiles_by_boro(spark: SparkSession, root: str) -> DataFrame:
     return reports.score_quantiles_by_boro(Tables(spark, root).inspections)
 
 
+def inspection_visits(spark: SparkSession, root: str) -> DataFrame:
+    return visits.inspection_visits(Tables(spark, root).inspections)
+
+
+def recurring_violations(spark: SparkSession, root: str) -> DataFrame:
+    return visits.recurring_violations(Tables(spark, root).inspections)
+
+
+def illogical_values(spark: SparkSession, root: str) -> DataFrame:
+    return visits.illogical_values(Tables(spark, root).inspections)
+
+
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
     return reports.preview_rows(Tables(spark, root).inspections)
 
@@ -201,6 +215,10 @@ def restaurant_name_history(spark: SparkSession, root: str) -> DataFrame:
     return reports.restaurant_name_history(Tables(spark, root).inspection_extract)
 
 
+def establishment_history(spark: SparkSession, root: str) -> DataFrame:
+    return visits.establishment_history(Tables(spark, root).inspection_extract)
+
+
 def pull_to_pull_changes(spark: SparkSession, root: str, earlier: str = PREVIOUS_PULL, later: str = CURRENT_PULL) -> DataFrame:
     e = Tables(spark, root).inspection_extract
     return reports.pull_to_pull_changes(staged_pull(e, earlier), staged_pull(e, later))
@@ -223,6 +241,15 @@ def staging_schema_from_header(spark: SparkSession, root: str) -> DataFrame:
     return staging_schema(Tables(spark, root).csv_pages)
 
 
+def paged_source_scan(spark: SparkSession, root: str) -> DataFrame:
+    return scan_pages(Tables(spark, root).csv_pages)
+
+
+def trace_citations_to_pages(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return trace_citations(t.inspection_fact, t.csv_pages)
+
+
 def infer_column_types(spark: SparkSession, root: str) -> DataFrame:
     pages = Tables(spark, root).csv_pages
     # Fields that only pages without records name have no values, but belong in the draft.
@@ -304,11 +331,13 @@ def upsert_restaurant_dim(spark: SparkSession, root: str, as_of: str = AS_OF) ->
 
 
 def merge_skip_unchanged(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Classify incoming names and write only the inserted and updated ones;
+    ``star.current_names`` reads them over the dimension."""
     t = Tables(spark, root)
     wh = _warehouse(spark, root, "merge")
     run = wh.new_run()
     changes = run.write("restaurant_changes", star.restaurant_changes(t.restaurant_dim, t.inspections, as_of))
-    run.write("restaurant_dim", star.merge_changed_names(t.restaurant_dim, changes))
+    run.append("restaurant_dim_changes", star.changed_names(changes, run.number))
     run.publish()
     return changes
 
@@ -345,6 +374,22 @@ def replay_restaurant_upserts(spark: SparkSession, root: str) -> DataFrame:
     return star.replay_restaurant_upserts(t.restaurant_dim, rows)
 
 
+def merge_repeated_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Keep one id per address, point the fact at it, and publish both together."""
+    t = Tables(spark, root)
+    kept, merged = merge_repeated_members(t.address_dim, "address_id", ADDRESS_PARTS)
+    wh = _warehouse(spark, root, "merge-addresses")
+    run = wh.new_run()
+    run.write("address_dim", kept)
+    run.write("inspection_fact", repoint(t.inspection_fact, merged, "address_id"))
+    return wh.table("inspection_fact", run.publish())
+
+
+def dimension_member_lineage(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return star.member_lineage(spark, t.address_dim, t.cuisine_dim, t.inspection_extract)
+
+
 # --- Checks -----------------------------------------------------------------
 
 def row_count_reconciliation(spark: SparkSession, root: str, pull: str = CURRENT_PULL) -> DataFrame:

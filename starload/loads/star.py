@@ -8,12 +8,14 @@ latest-graded-visit selection, key lookups and a NULL-safe append.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.operators.dimensions import insert_only_load, latest_value_per_key, type1_upsert, classify_changes
 from starload.operators.facts import append_unseen, lookup_key
 from starload.operators.relational import latest_rows_where, recent_rows
+from starload.functions.columns import null_safe_key_match
+from starload.operators.keys import assign_keys, next_key_base
 from starload.functions.casts import castable, cast_text
 from starload.operators.raw import strict_cast
 from starload.plans.dataset import ADDRESS_PARTS, FACT_COLUMNS, FIELDS
@@ -61,12 +63,66 @@ def restaurant_changes(restaurant_dim: DataFrame, typed: DataFrame, as_of: str,
     )
 
 
-def merge_changed_names(restaurant_dim: DataFrame, changes: DataFrame) -> DataFrame:
-    """The next dimension rewriting only inserted and updated ids."""
-    touched = changes.where(F.col("action") != "unchanged").select(
-        "restaurant_id", F.col("new_name").alias("restaurant_name")
+def changed_names(changes: DataFrame, version: int) -> DataFrame:
+    """The rows that a merge has to write: inserted and updated names only."""
+    touched = changes.where(F.col("action") != "unchanged")
+    return touched.select("restaurant_id", F.col("new_name").alias("restaurant_name"), F.lit(version).alias("version"))
+
+
+def current_names(restaurant_dim: DataFrame, changed: DataFrame) -> DataFrame:
+    """The restaurant dimension with the newest version of every changed name."""
+    newest = changed.groupBy("restaurant_id").agg(F.max_by("restaurant_name", "version").alias("restaurant_name"))
+    return type1_upsert(restaurant_dim, newest, "restaurant_id", "restaurant_name")
+
+
+def new_members_by_pull(spark: SparkSession, dim: DataFrame, key: str, parts: list[str], incoming: DataFrame) -> DataFrame:
+    """Every member after loading all pulls in turn: ``key``, the parts, and the
+    ``version`` and ``first_pull`` of the load that added it (0 and NULL for the
+    published ones). ``incoming`` has ``pull_date`` and the parts.
+
+    A member's load is the first pull that has it, so one aggregate replaces the
+    loop over pulls; a sort by pull gives earlier loads the lower ids.
+    """
+    pulls = incoming.select("pull_date").distinct().select(
+        "pull_date", F.row_number().over(Window.orderBy("pull_date")).alias("version")
     )
-    return type1_upsert(restaurant_dim, touched, "restaurant_id", "restaurant_name")
+    first = incoming.groupBy(*parts).agg(F.min("pull_date").alias("pull_date"))
+    unseen = first.join(dim, null_safe_key_match(first, dim, parts), "left_anti").join(pulls, "pull_date")
+    numbered = assign_keys(spark, unseen.orderBy("version", *parts), key, next_key_base(dim, key), f"lineage-{key}")
+    published = dim.select(key, *parts, F.lit(0).alias("version"), F.lit(None).cast("date").alias("first_pull"))
+    return published.unionByName(numbered.withColumnRenamed("pull_date", "first_pull"))
+
+
+def member_lineage(spark: SparkSession, address_dim: DataFrame, cuisine_dim: DataFrame, extract: DataFrame) -> DataFrame:
+    """Which load first introduced each address and cuisine member."""
+    rows = extract.where(~F.col("camis").eqNullSafe("camis"))
+    places = rows.select("pull_date", *[F.col(c).try_cast(address_dim.schema[c].dataType).alias(c) for c in ADDRESS_PARTS])
+    cuisines = rows.select("pull_date", F.col("cuisine_description").alias("cuisine_desc"))
+    addresses = new_members_by_pull(spark, address_dim, "address_id", ADDRESS_PARTS, places).withColumnRenamed("address_id", "member_id")
+    labels = new_members_by_pull(spark, cuisine_dim, "cuisine_id", ["cuisine_desc"], cuisines).withColumnRenamed("cuisine_id", "member_id")
+    both = addresses.withColumn("dimension", F.lit("address")).unionByName(labels.withColumn("dimension", F.lit("cuisine")), allowMissingColumns=True)
+    return both.select("dimension", "member_id", "version", "first_pull", *ADDRESS_PARTS, "cuisine_desc")
+
+
+# Without member_id: the order within one load is open.
+MEMBER_LINEAGE_SQL = """
+WITH data AS (SELECT * FROM inspection_extract WHERE camis IS DISTINCT FROM 'camis'),
+pulls AS (SELECT pull_date, row_number() OVER (ORDER BY pull_date) AS version FROM (SELECT DISTINCT pull_date FROM data)),
+places AS (SELECT boro, building, street, zipcode, TRY_CAST(latitude AS DOUBLE) AS latitude,
+                  TRY_CAST(longitude AS DOUBLE) AS longitude, min(pull_date) AS pull_date FROM data GROUP BY ALL),
+labels AS (SELECT cuisine_description AS cuisine_desc, min(pull_date) AS pull_date FROM data GROUP BY ALL)
+SELECT 'address' AS dimension, 0 AS version, NULL::DATE AS first_pull, boro, building, street, zipcode, latitude, longitude,
+       NULL AS cuisine_desc FROM address_dim
+UNION ALL SELECT 'cuisine', 0, NULL, NULL, NULL, NULL, NULL, NULL, NULL, cuisine_desc FROM cuisine_dim
+UNION ALL SELECT 'address', version, pull_date, boro, building, street, zipcode, latitude, longitude, NULL
+  FROM places p JOIN pulls USING (pull_date) WHERE NOT EXISTS (SELECT 1 FROM address_dim a
+    WHERE a.boro IS NOT DISTINCT FROM p.boro AND a.building IS NOT DISTINCT FROM p.building
+      AND a.street IS NOT DISTINCT FROM p.street AND a.zipcode IS NOT DISTINCT FROM p.zipcode
+      AND a.latitude IS NOT DISTINCT FROM p.latitude AND a.longitude IS NOT DISTINCT FROM p.longitude)
+UNION ALL SELECT 'cuisine', version, pull_date, NULL, NULL, NULL, NULL, NULL, NULL, cuisine_desc
+  FROM labels l JOIN pulls USING (pull_date) WHERE NOT EXISTS (SELECT 1 FROM cuisine_dim c
+    WHERE c.cuisine_desc IS NOT DISTINCT FROM l.cuisine_desc)
+"""
 
 
 def latest_graded_rows(typed: DataFrame) -> DataFrame:

@@ -81,7 +81,9 @@ def test_merge_of_changes_equals_upsert(spark, folder):
     root = data_dir(folder)
     t = jobs.Tables(spark, root)
     changes = star.restaurant_changes(t.restaurant_dim, t.inspections, jobs.AS_OF)
-    merged = star.merge_changed_names(t.restaurant_dim, changes)
+    written = star.changed_names(changes, 1)
+    assert written.count() == changes.where("action <> 'unchanged'").count()
+    merged = star.current_names(t.restaurant_dim, written)
     upserted = star.upsert_restaurant_dim(t.restaurant_dim, t.inspections, jobs.AS_OF)
     assert _bag(merged) == _bag(upserted)
     actions = {r.action for r in changes.collect()}
