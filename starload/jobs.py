@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starload.analyses import reports, visits
 from starload.functions.json import read_text_fields
@@ -20,25 +19,29 @@ from starload.loads import star
 from starload.loads.run import (
     STAR_TABLES,
     StoppedEarly,
+    load_dataset,
     load_run,
-    pages_to_staged_text,
+    rebuild_star,
     seed_warehouse,
+    snapshot_schema,
+    through_snapshot,
     write_pull_snapshots,
 )
+from starload.loads.landing import field_account, page_blobs
 from starload.operators.raw import flatten_blobs, pack_rows, raw_rows, typed_from_text
 from starload.operators.relational import null_safe_difference, recent_rows
 from starload.operators.repairs import merge_repeated_members, repoint
 from starload.plans import registry
 from starload.plans.dataset import ADDRESS_PARTS, EXTRACT_META, FACT_COLUMNS, SNAPSHOT_KEYS, SOURCE_KEYS, TABLES
 from starload.quality import checks
-from starload.session import scratch_path
+from starload.session import materialize, scratch_path
 from starload.sinks.snapshot import read_csv, write_csv
 from starload.sinks.versions import GateFailed, Warehouse
 from starload.sources import inference
 from starload.streaming import blobs as blob_stream
 from starload.streaming import pages as page_stream
 from starload.sources.extract import drop_repeated_headers, pull_rows, staged_pull
-from starload.sources.pages import first_fetches, page_fields, page_headers, parse_pages, staging_schema
+from starload.sources.pages import first_fetches, page_headers, parse_pages, staging_schema
 from starload.sources.scan import scan_pages, trace_citations
 from starload.sources.tables import read_table, table_path
 
@@ -269,7 +272,7 @@ def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def pull_pages_to_snapshot(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "snapshots")
     write_pull_snapshots(Tables(spark, root).csv_pages, path)
-    back = read_csv(spark, path, _snapshot_schema(SNAPSHOT_KEYS))
+    back = read_csv(spark, path, snapshot_schema(SNAPSHOT_KEYS))
     return back.select("pull_date", "page_no", "record_no", *SNAPSHOT_KEYS)
 
 
@@ -312,6 +315,26 @@ def pages_to_typed_rows(spark: SparkSession, root: str, pull: str = CURRENT_PULL
     return wh.table("inspections", run.publish())
 
 
+def land_pages_in_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Land every pull's pages as JSON objects and account for each field, so a
+    field that the source dropped or added shows before anything is typed."""
+    t = Tables(spark, root)
+    wh = _warehouse(spark, root, "land-pages")
+    run = wh.new_run()
+    raw = run.write("inspection_blobs", page_blobs(t.csv_pages))
+    run.publish()
+    return field_account(raw, t.csv_pages, t.field_catalog)
+
+
+def rebuild_star_from_raw(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Rebuild the star from the raw layer, as after losing the published tables,
+    and return the fact with its dimension values."""
+    wh = Warehouse(spark, scratch_path(spark, "rebuild"))
+    version = rebuild_star(spark, wh, Tables(spark, root).inspection_blobs, as_of)
+    dims = {name: wh.table(name, version) for name in ("address_dim", "restaurant_dim", "cuisine_dim")}
+    return star.fact_values(wh.table("inspection_fact", version), dims)
+
+
 # --- Dimension and fact loads ---------------------------------------------
 
 def load_address_dim(spark: SparkSession, root: str) -> DataFrame:
@@ -368,6 +391,19 @@ def replace_latest_fact(spark: SparkSession, root: str) -> DataFrame:
     return _write_version(spark, root, "replace-fact", "inspection_fact", _staged(Tables(spark, root)))
 
 
+def merge_updated_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the published rows of visits that the source has corrected. Only
+    the corrected visits are written; ``star.current_facts`` reads them over the fact."""
+    t = Tables(spark, root)
+    staged = materialize(_staged(t), spark, "staged-fact")
+    wh = _warehouse(spark, root, "merge-visits")
+    run = wh.new_run()
+    rows = star.corrected_visits(t.inspection_fact, staged).withColumn("version", F.lit(run.number))
+    changed = run.append("inspection_fact_changes", rows)
+    run.publish()
+    return star.current_facts(t.inspection_fact, changed)
+
+
 def replay_restaurant_upserts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     rows = drop_repeated_headers(t.inspection_extract)
@@ -447,11 +483,6 @@ def quality_gate_report(spark: SparkSession, root: str, pull: str = CURRENT_PULL
 
 # --- Whole runs -------------------------------------------------------------
 
-def _snapshot_schema(names) -> T.StructType:
-    fields = [("page_no", T.IntegerType()), ("record_no", T.IntegerType()), *[(n, T.StringType()) for n in names], ("pull_date", T.DateType())]
-    return T.StructType([T.StructField(*f) for f in fields])
-
-
 def staged_text_for_pull(spark: SparkSession, root: str, pull: str, entry=None) -> DataFrame:
     """The staged text rows of one pull.
 
@@ -461,10 +492,7 @@ def staged_text_for_pull(spark: SparkSession, root: str, pull: str, entry=None)
     entry = entry or registry.resolve("restaurant_inspections")
     pages = pull_rows(read_table(spark, root, entry.pages_table), pull)
     if pages.select("page_no").take(1):
-        path = scratch_path(spark, "snapshots")
-        names = page_fields(pages)
-        write_pull_snapshots(pages, path, names)
-        return pull_rows(read_csv(spark, path, _snapshot_schema(names)), pull)
+        return pull_rows(through_snapshot(spark, pages), pull)
     return pull_rows(read_table(spark, root, entry.extract_table), pull)
 
 
@@ -480,10 +508,13 @@ def full_load_run(spark: SparkSession, root: str, pull: str = CURRENT_PULL, fact
 
 def run_named_dataset(spark: SparkSession, root: str, name: str = "restaurant_inspections", run_date: str = CURRENT_PULL) -> DataFrame:
     """Resolve ``name`` (unknown names fail before any Spark work) and run the
-    full load of its pull dated ``run_date``."""
+    full load of its pull dated ``run_date``. A dataset without a data dictionary
+    is loaded to its raw and typed tables; it has no star."""
     entry = registry.resolve(name)
-    staged = staged_text_for_pull(spark, root, run_date, entry)
     wh = _warehouse(spark, root, f"dataset-{entry.name}")
+    if entry.catalog_table is None:
+        return wh.summary(load_dataset(spark, wh, entry, pull_rows(read_table(spark, root, entry.pages_table), run_date), run_date))
+    staged = staged_text_for_pull(spark, root, run_date, entry)
     result = load_run(spark, wh, staged, read_table(spark, root, entry.catalog_table), as_of=run_date)
     return wh.summary(result.version)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starload.operators.dimensions import insert_only_load, latest_value_per_key, type1_upsert, classify_changes
+from starload.operators.dimensions import classify_changes, insert_only_load, latest_value_per_key, numbered_new_members, type1_upsert
 from starload.operators.facts import append_unseen, lookup_key
 from starload.operators.relational import latest_rows_where, recent_rows
 from starload.functions.columns import null_safe_key_match
@@ -40,6 +40,16 @@ def load_cuisine_dim(spark: SparkSession, cuisine_dim: DataFrame, typed: DataFra
     )
 
 
+def new_addresses(spark: SparkSession, address_dim: DataFrame, typed: DataFrame) -> DataFrame:
+    """Only the addresses that ``address_dim`` lacks, with their new ids."""
+    return numbered_new_members(spark, address_dim, typed, "address_id", ADDRESS_PARTS)
+
+
+def new_cuisines(spark: SparkSession, cuisine_dim: DataFrame, typed: DataFrame) -> DataFrame:
+    """Only the cuisines that ``cuisine_dim`` lacks, with their new ids."""
+    return numbered_new_members(spark, cuisine_dim, typed, "cuisine_id", ["cuisine_desc"], source_parts=["cuisine"])
+
+
 def incoming_names(typed: DataFrame, as_of: str, days: int = 7) -> DataFrame:
     """``restaurant_id, restaurant_name`` for establishments refreshed in the
     ``days`` before ``as_of``: the name on the row with the newest record
@@ -160,6 +170,35 @@ def append_facts(fact: DataFrame, staged: DataFrame) -> DataFrame:
     return append_unseen(fact, staged, FACT_COLUMNS)
 
 
+# What tells visits apart.
+VISIT = ["restaurant_id", "inspection_date"]
+
+
+def corrected_visits(fact: DataFrame, staged: DataFrame) -> DataFrame:
+    """Staged rows of the visits whose rows are not those that ``fact`` holds:
+    the only rows that a merge has to write."""
+    published = fact.join(staged.select(*VISIT).distinct(), VISIT, "left_semi")
+    sides = staged.select(*FACT_COLUMNS, F.lit(1).alias("new"), F.lit(0).alias("old")).unionAll(
+        published.select(*FACT_COLUMNS, F.lit(0).alias("new"), F.lit(1).alias("old"))
+    )
+    differing = sides.groupBy(*FACT_COLUMNS).agg(F.max("new").alias("new"), F.max("old").alias("old")).where("new <> old")
+    return staged.join(differing.select(*VISIT).distinct(), VISIT, "left_semi").select(*FACT_COLUMNS)
+
+
+def current_facts(fact: DataFrame, changed: DataFrame) -> DataFrame:
+    """``fact`` with the newest ``version`` of every changed visit in place of
+    its old rows; no row twice."""
+    newest = changed.groupBy(*VISIT).agg(F.max("version").alias("version"))
+    rows = changed.join(newest, [*VISIT, "version"], "left_semi").select(*FACT_COLUMNS)
+    return fact.join(newest, VISIT, "left_anti").select(*FACT_COLUMNS).unionAll(rows).distinct()
+
+
+def fact_values(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Fact rows with the values of the three dimensions in place of their ids."""
+    joined = fact.join(dims["restaurant_dim"], "restaurant_id").join(dims["cuisine_dim"], "cuisine_id").join(dims["address_dim"], "address_id")
+    return joined.select("restaurant_id", "restaurant_name", "cuisine_desc", *ADDRESS_PARTS, *FACT_COLUMNS[3:]).distinct()
+
+
 def replay_restaurant_upserts(restaurant_dim: DataFrame, text_pulls: DataFrame, days: int = 7) -> DataFrame:
     """The restaurant dimension after applying the upsert of every pull in
     date order, each with its own pull date as run date, computed in one pass.
@@ -234,6 +273,31 @@ SELECT DISTINCT * FROM (
 """
 
 
+UPDATED_VISITS_SQL = f"""
+WITH staged AS ({STAGE_FACT_SQL})
+SELECT * FROM staged
+UNION
+SELECT {", ".join(FACT_COLUMNS)} FROM inspection_fact f WHERE NOT EXISTS (
+  SELECT 1 FROM staged s WHERE s.restaurant_id = f.restaurant_id AND s.inspection_date = f.inspection_date)
+"""
+
+
+def rebuilt_star_sql(as_of: str) -> str:
+    kinds = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "timestamp": "TIMESTAMP", "string": "VARCHAR"}
+    typed = ", ".join(f"CAST(data_blob ->> '$.{f.source_key}' AS {kinds[f.target_type]}) AS {f.column}" for f in FIELDS)
+    return f"""
+WITH inspections AS (SELECT {typed} FROM inspection_blobs),
+names AS (
+  SELECT camis, dba FROM ({recent_rows_sql(as_of)})
+  QUALIFY row_number() OVER (PARTITION BY camis ORDER BY record_date DESC, inspection_date DESC, dba ASC NULLS LAST) = 1
+)
+SELECT DISTINCT i.camis AS restaurant_id, n.dba AS restaurant_name, i.cuisine AS cuisine_desc, {", ".join(f"i.{p}" for p in ADDRESS_PARTS)},
+       CAST(i.inspection_date AS DATE) AS inspection_date, {", ".join(f"i.{c}" for c in FACT_COLUMNS[4:])}
+FROM ({LATEST_GRADED_ROWS_SQL}) i JOIN names n ON n.camis = i.camis
+WHERE {" AND ".join(f"i.{c} IS NOT NULL" for c in ["cuisine", *ADDRESS_PARTS])}
+"""
+
+
 def recent_rows_sql(as_of: str, days: int = 7) -> str:
     return f"""
 SELECT * FROM inspections
