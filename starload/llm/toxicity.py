@@ -8,18 +8,20 @@ on which a linear machine is trained.
 
 Labels belong to whole texts, so a text is a bag of words: it is as toxic as its
 most toxic word. The words that explain the toxic texts are found first, as the
-fewest words that occur in those texts but hardly in others.
+fewest words that occur in those texts but hardly in others, more often than any
+word of the sample would by chance.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.textbytes import mix, text_blocks
@@ -27,8 +29,10 @@ from starload.llm.textbytes import mix, text_blocks
 _BITS = 16
 _SPAN = 6
 _DECAY = 0.75
+# A telling word is at least so many times as frequent in toxic texts as in clean ones.
+_PURITY = 30
 # Word scores beyond this count as equally sure.
-_SURE = 1.5
+_SURE = 2.5
 # Offsets of the letters of a subsequence that starts at 0.
 _SHAPES = [(0, *rest) for rest in combinations(range(1, _SPAN), 3)]
 _CODES = mix(np.arange(1, 4 * 256 + 1, dtype=np.uint64)).reshape(4, 256).astype(np.uint32)
@@ -50,6 +54,7 @@ class ToxicityPlan:
     sample_rows: int = 4000
     witnesses: int = 400
     clean_words: int = 12_000
+    hard_words: int = 4_000
     landmarks: int = 256
     penalty: float = 30.0
 
@@ -182,13 +187,16 @@ def _support_vectors(features: np.ndarray, labels: np.ndarray, penalty: float) -
     return w
 
 
-def _explaining_words(found: list[tuple[bytes, list[int], int]], most: int) -> list[bytes]:
-    """The fewest words that cover the toxic documents, by largest gain first."""
-    left = set().union(*[docs for _, docs, _ in found]) if found else set()
+def _explaining_words(found: list[tuple[bytes, list[int], bool]], most: int) -> list[bytes]:
+    """The fewest words that cover the toxic documents, by largest gain first.
+
+    ``found`` has each word, its toxic documents and whether that many are beyond
+    chance. Only such words explain a document; others may be forms of them."""
     carriers = {w: set(docs) for w, docs, _ in found}
-    sets = dict(carriers)
+    sets = {w: carriers[w] for w, _, sure in found if sure}
+    left = set().union(*sets.values())
     chosen: list[bytes] = []
-    while left and len(chosen) < most:
+    while left and sets and len(chosen) < most:
         word = max(sets, key=lambda w: (len(sets[w] & left), len(sets[w]), w))
         if len(sets[word] & left) < min(3, max(1, len(left))):
             break
@@ -197,7 +205,7 @@ def _explaining_words(found: list[tuple[bytes, list[int], int]], most: int) -> l
     # Other forms of the chosen words, and words about as common as the most common insult, tell as much.
     common = max(3, 0.25 * max((len(docs) for _, docs, _ in found), default=0))
     stems = {w[:4] for w in chosen}
-    forms = [w for w, docs, _ in found if w not in chosen and (len(docs) >= common or w[:4] in stems)]
+    forms = [w for w, docs, sure in found if w not in chosen and (sure and len(docs) >= common or w[:4] in stems)]
     return chosen + sorted(forms, key=lambda w: (-len(carriers[w]), w))[: most - len(chosen)]
 
 
@@ -206,6 +214,13 @@ def _disguised(word: bytes) -> list[bytes]:
     return [word[:i] + bytes([97 + (7 * i + word[0]) % 26]) + word[i:] for i in range(1, len(word))] if len(word) >= 5 else []
 
 
+def _evidence(toxic: Column, clean: Column, share: float) -> Column:
+    """How much likelier a word's documents are under its own share of toxic ones
+    than under the overall ``share``, as a logarithm."""
+    own = toxic / (toxic + clean)
+    return toxic * F.log(own / share) + F.when(clean > 0, clean * F.log((1 - own) / (1 - share))).otherwise(0.0)
+
+
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, offsets, data in text_blocks(batch.column("text")):
@@ -220,6 +235,38 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 )
 
 
+def _fit(insults: list[bytes], clean: list[bytes], hard: list[bytes], plan: ToxicityPlan) -> tuple[np.ndarray, float]:
+    """Weights of the hashed subsequences, and the bias. Half of the landmarks are
+    insults; ``hard`` words are clean ones that resemble them."""
+    rng = np.random.default_rng(0)
+    pick = lambda listed, n: [listed[i] for i in sorted(rng.permutation(len(listed))[:n])]
+    others = plan.landmarks // 2
+    chosen = list(dict.fromkeys(pick(insults, plan.landmarks // 2) + pick(hard, others // 2) + pick(clean, others - min(len(hard), others // 2))))
+    landmarks = _vectors(chosen)
+    values, axes = np.linalg.eigh(_kernel(chosen, landmarks))
+    useful = values > 1e-4 * values.max()
+    project = axes[:, useful] / np.sqrt(values[useful])
+    harmless = sorted({*clean, *hard})
+    harmful = insults + sorted({v for w in insults for v in _disguised(w)} - set(harmless))
+    target = np.where(np.arange(len(harmful) + len(harmless)) < len(harmful), 1.0, -1.0)
+    w = _support_vectors(_kernel(harmful + harmless, landmarks) @ project, target, plan.penalty)
+    # The machine is linear in the kernel with each landmark, and so in the subsequences.
+    return (landmarks.T @ (project @ w[:-1])).astype(np.float32), float(w[-1])
+
+
+def _score_words(words: DataFrame, weights: np.ndarray, bias: float) -> DataFrame:
+    """``word, score`` of words that are letters already."""
+    shared = words.sparkSession.sparkContext.broadcast(weights)  # 2 ** _BITS numbers
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x = _as_letters(batch.column("word").to_pylist())
+                yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(word_scores(x, *_words(x), shared.value) + bias)], ["word", "score"])
+
+    return words.mapInArrow(run, "word binary, score double")
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, plan: ToxicityPlan = ToxicityPlan()) -> ToxicityModel:
     """Train on a bounded sample of ``labels`` (``doc_id``, ``label``; 1 is toxic).
 
@@ -234,35 +281,32 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, plan: ToxicityPlan = Toxi
     counted = words.groupBy("word").agg(
         F.collect_set(F.when(F.col("label") == 1, F.col("doc_id"))).alias("toxic"), F.sum((F.col("label") == 0).cast("int")).alias("clean")
     ).persist()
-    telling = counted.where((F.size("toxic") >= 3) & (F.col("clean") * 50 < F.size("toxic")))
-    found = sorted((bytes(r.word), sorted(r.toxic), r.clean) for r in telling.orderBy(F.size("toxic").desc(), "word").limit(5000).collect())
+    n_toxic, n_clean = chosen.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    share = min(max(n_toxic, 1) / max(n_toxic + n_clean, 1), 0.99)
+    # Of n words, the most telling one reaches an evidence of about log(n) by chance.
+    sure = _evidence(F.size("toxic"), F.col("clean"), share) > math.log(max(counted.count(), 2))
+    telling = counted.where((F.size("toxic") >= 3) & (F.col("clean") * (_PURITY * n_toxic) <= F.size("toxic") * F.lit(n_clean))).withColumn("sure", sure)
+    found = sorted((bytes(r.word), sorted(r.toxic), r.sure) for r in telling.orderBy(F.col("sure").desc(), F.size("toxic").desc(), "word").limit(5000).collect())
     insults = _explaining_words(found, plan.witnesses)
     harmless = counted.where((F.col("clean") > 0) & (F.col("clean") * 4 >= F.size("toxic")))
     common = harmless.orderBy(F.col("clean").desc(), "word").limit(plan.clean_words // 2)
     others = harmless.orderBy(F.xxhash64("word"), "word").limit(plan.clean_words // 2)
-    clean = sorted({bytes(r.word) for r in common.select("word").unionAll(others.select("word")).collect()})
-    counted.unpersist()
+    clean = sorted({bytes(r.word) for r in common.select("word").unionAll(others.select("word")).collect()} - set(insults))
     if not insults or not clean:
+        counted.unpersist()
         return ToxicityModel(np.zeros(1 << _BITS, np.float32), 0.0, 0.0, -30.0)
 
-    rng = np.random.default_rng(0)
-    pick = lambda listed, n: [listed[i] for i in sorted(rng.permutation(len(listed))[:n])]
-    chosen_words = pick(insults, plan.landmarks // 2) + pick(clean, plan.landmarks // 2)
-    landmarks = _vectors(chosen_words)
-    values, axes = np.linalg.eigh(_kernel(chosen_words, landmarks))
-    useful = values > 1e-4 * values.max()
-    project = axes[:, useful] / np.sqrt(values[useful])
-    harmful = insults + sorted({v for w in insults for v in _disguised(w)} - set(clean))
-    examples = harmful + clean
-    target = np.where(np.arange(len(examples)) < len(harmful), 1.0, -1.0)
-    w = _support_vectors(_kernel(examples, landmarks) @ project, target, plan.penalty)
-    # The machine is linear in the kernel with each landmark, and so in the subsequences.
-    weights = (landmarks.T @ (project @ w[:-1])).astype(np.float32)
+    weights, bias = _fit(insults, clean, [], plan)
+    # Harmless words that look most like insults are what the machine has to learn next.
+    alike = _score_words(harmless.select("word"), weights, bias).orderBy(F.col("score").desc(), "word").limit(plan.hard_words)
+    hard = sorted({bytes(r.word) for r in alike.collect()} - set(insults))
+    counted.unpersist()
+    weights, bias = _fit(insults, clean, hard, plan)
 
-    margins = _highest_scores(sample, weights, float(w[-1])).join(F.broadcast(chosen), "doc_id").select("top", "label").toArrow()
+    margins = _highest_scores(sample, weights, bias).join(F.broadcast(chosen), "doc_id").select("top", "label").toArrow()
     share = known.agg(F.avg((F.col("label") == 1).cast("double"))).first()[0]
     slope, intercept = _calibrate(margins["top"].to_numpy(), margins["label"].to_numpy(), share)
-    return ToxicityModel(weights, float(w[-1]), slope, intercept)
+    return ToxicityModel(weights, bias, slope, intercept)
 
 
 def _calibrate(margins: np.ndarray, labels: np.ndarray, share: float) -> tuple[float, float]:
