@@ -21,6 +21,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -280,7 +281,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, plan: ToxicityPlan = Toxi
     words = sample.mapInArrow(_distinct_words, "doc_id long, label int, word binary")
     counted = words.groupBy("word").agg(
         F.collect_set(F.when(F.col("label") == 1, F.col("doc_id"))).alias("toxic"), F.sum((F.col("label") == 0).cast("int")).alias("clean")
-    ).persist()
+    ).persist(StorageLevel.DISK_ONLY)  # read a few times; memory is for the texts
     n_toxic, n_clean = chosen.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     share = min(max(n_toxic, 1) / max(n_toxic + n_clean, 1), 0.99)
     # Of n words, the most telling one reaches an evidence of about log(n) by chance.
