@@ -5,13 +5,17 @@ edits still shares n + 1 - q(e + 1) of its q-grams with the original, all of
 them close to one diagonal: the distance between place in the document and place
 in the benchmark item changes by at most e. So shared q-grams are counted in
 overlapping bands of diagonals, regions with enough of them are kept, and a
-banded alignment settles their number of edits.
+banded alignment settles their number of edits. A region with too many edits as a
+whole, as when the middle of a passage was rewritten, is searched for every
+stretch that is a leak by itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -101,6 +105,38 @@ def banded_edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int:
     return int(row[len(b) - len(a) + most])
 
 
+def align_stretches(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fewest edits between each column of ``a`` and any part of that column of
+    ``b`` near the diagonal, and how far off it that part starts and ends.
+
+    ``b`` has as many more rows as there are places off the diagonal, less one."""
+    width = len(b) - len(a) + 1
+    shifts = np.arange(width, dtype=np.int32)[:, None]
+    row = np.repeat(shifts, a.shape[1], axis=1)  # edits times width, plus the shift at the start
+    for i, letters in enumerate(a):
+        new = row + width * (b[i : i + width] != letters)
+        np.minimum(new[:-1], row[1:] + width, out=new[:-1])
+        row = np.minimum.accumulate(new - width * shifts, axis=0) + width * shifts  # letters put in
+    last = row.argmin(axis=0)
+    best = row[last, np.arange(a.shape[1])]
+    return best // width, best % width, last
+
+
+def _short_leaks(x: np.ndarray, rows: np.ndarray, index: BenchmarkIndex, size: int, most: int, band: int, tried: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+    """(row, item, start, end, edits) of the stretches of ``size`` letters with at
+    most ``most`` edits. ``tried`` has columns row, item, place in the benchmark and
+    lowest diagonal of a ``band``."""
+    for at in range(0, len(tried), 1 << 13):
+        row, item, begin, diagonal = tried[at : at + (1 << 13)].T
+        base = begin + diagonal - most
+        here = base + np.arange(size + band + 2 * most - 1)[:, None]
+        inside = (here >= rows[row]) & (here < rows[row + 1])
+        edits, first, last = align_stretches(index.text[begin + np.arange(size)[:, None]], np.where(inside, x[np.clip(here, 0, len(x) - 1)], 0))
+        good = edits <= most
+        start, end = np.maximum(base + first, rows[row]), np.minimum(base + size + last, rows[row + 1])
+        yield from zip(*(v[good].tolist() for v in (row, item, start, end, edits)))
+
+
 def _regions(x: np.ndarray, rows: np.ndarray, index: BenchmarkIndex, limits: LeakLimits) -> list[tuple[int, int, int, int, int]]:
     """(row, item, start, end, edits) of the leaks in a block of shrunk texts."""
     places, hashes = _qgrams(x, rows, limits.q)
@@ -129,6 +165,7 @@ def _regions(x: np.ndarray, rows: np.ndarray, index: BenchmarkIndex, limits: Lea
     item = np.searchsorted(index.rows, there, "right") - 1
     row = np.searchsorted(rows, here, "right") - 1
     found = set()
+    partial: dict[int, list[np.ndarray]] = {}
     width = 2 * (limits.edits + 1)
     for shift in (0, width // 2):  # bands overlap by half
         band = (here - there + len(index.text) + shift) // width
@@ -156,6 +193,29 @@ def _regions(x: np.ndarray, rows: np.ndarray, index: BenchmarkIndex, limits: Lea
                 if edits <= most:
                     found.add((int(row[first]), int(k), s, e, edits))
                     break
+            else:
+                if size < limits.length:
+                    continue
+                shared = np.unique(there[group]) - int(index.rows[k])
+                begins = np.arange(max(0, shared[0] + limits.q - wanted), min(size - wanted, shared[-1]) + 1)
+                held = np.searchsorted(shared, begins + wanted - limits.q, "right") - np.searchsorted(shared, begins)
+                begins = begins[held >= needed(wanted, scaled(wanted))] + index.rows[k]
+                lowest = int(band[first]) * width - len(index.text) - shift
+                partial.setdefault(wanted, []).append(np.stack([np.full(len(begins), v) for v in (row[first], k)] + [begins, np.full(len(begins), lowest)], axis=1))
+    stretches = [leak for size, tried in partial.items() for leak in _short_leaks(x, rows, index, size, scaled(size), width, np.concatenate(tried))]
+    # Of stretches that overlap, the one with the fewest edits stands for all.
+    whole = {pair: list(leaks) for pair, leaks in groupby(sorted(found), itemgetter(0, 1))}
+    for pair, leaks in groupby(sorted(stretches, key=itemgetter(0, 1, 4, 2, 3)), itemgetter(0, 1)):
+        leaks = list(leaks)
+        low = min(leak[2] for leak in leaks)
+        covered = np.zeros(max(leak[3] for leak in leaks) - low, bool)
+        for _, _, s, e, _ in whole.get(pair, []):
+            covered[max(s - low, 0) : max(e - low, 0)] = True
+        for leak in leaks:
+            place = slice(leak[2] - low, leak[3] - low)
+            if not covered[place].any():
+                covered[place] = True
+                found.add(leak)
     return sorted(found)
 
 

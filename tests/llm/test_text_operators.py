@@ -98,6 +98,20 @@ def test_leaks_are_found_whole_and_edited(spark, make, odd):
     assert drop_contaminated(spark, docs, benchmark.limit(0)).count() == 4
 
 
+def letters(seed, n):
+    rng = random.Random(seed)
+    return "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+
+
+def test_a_passage_with_a_rewritten_middle_is_a_leak(spark, make):
+    start, end = letters(1, 100), letters(2, 100)
+    benchmark = spark.createDataFrame([(1, start + letters(3, 20) + end)], "item_id long, text string")
+    docs = make([letters(4, 300) + start + letters(5, 20) + end + letters(6, 50), start[:60] + letters(7, 90) + end[:60]])
+    found = sorted((r.doc_id, r.start, r.end, r.edits) for r in find_leaks(spark, docs, benchmark).collect())
+    assert found == [(0, 300, 380, 0), (0, 420, 500, 0)]
+    assert [r.doc_id for r in drop_contaminated(spark, docs, benchmark).collect()] == [1]
+
+
 def test_insults_are_learnt_also_disguised(spark, make, odd):
     # Made-up insults in made-up prose.
     toxic = [f"{prose(i, 40)} {'grumbo' if i % 2 else 'vexnarf'} {prose(i + 500, 40)}" for i in range(60)]
