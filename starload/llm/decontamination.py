@@ -194,7 +194,7 @@ def _regions(x: np.ndarray, rows: np.ndarray, index: BenchmarkIndex, limits: Lea
                     found.add((int(row[first]), int(k), s, e, edits))
                     break
             else:
-                if size < limits.length:
+                if size < limits.least:
                     continue
                 shared = np.unique(there[group]) - int(index.rows[k])
                 begins = np.arange(max(0, shared[0] + limits.q - wanted), min(size - wanted, shared[-1]) + 1)

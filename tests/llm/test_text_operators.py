@@ -112,6 +112,15 @@ def test_a_passage_with_a_rewritten_middle_is_a_leak(spark, make):
     assert [r.doc_id for r in drop_contaminated(spark, docs, benchmark).collect()] == [1]
 
 
+def test_a_short_item_changed_near_its_start_is_a_leak(spark, make):
+    item = letters(1, 70)
+    changed = item[:4] + "0" + item[5:14] + "0" + item[15:]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = make([letters(2, 50) + changed + letters(3, 50), changed, letters(2, 50) + item[:50]])
+    found = sorted((r.doc_id, r.start, r.end, r.edits) for r in find_leaks(spark, docs, benchmark).collect())
+    assert found == [(0, 50, 120, 2), (1, 0, 70, 2)]
+
+
 def test_insults_are_learnt_also_disguised(spark, make, odd):
     # Made-up insults in made-up prose.
     toxic = [f"{prose(i, 40)} {'grumbo' if i % 2 else 'vexnarf'} {prose(i + 500, 40)}" for i in range(60)]
