@@ -4,6 +4,10 @@ Every page votes for the container that holds most of its running text, named by
 its path of tags and classes with numbers left out. The path with the most votes
 of a host is then used for all its pages, so a page with little text or a long
 comment section does not mislead. A page without that path uses its own best one.
+
+The container with most text need not hold the whole article: a title, a lead or
+a shorter section may stand beside it. So all of the ``article`` or ``main``
+element around it is taken, or else the paragraphs and sections right beside it.
 """
 
 from __future__ import annotations
@@ -35,6 +39,8 @@ _INLINE = {
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 _ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "head", "object", "audio", "video", "canvas"}
+_ARTICLE = {"article", "main"}
+_PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote"}
 _PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dd", "dt", "td", "th", "pre", "blockquote", "figcaption", "ul", "ol", "dl", "tr", "tbody", "table"}
 # First words of class names, ids and roles of what is not part of an article.
 _ASIDE_NAMES = re.compile(
@@ -55,14 +61,17 @@ class _Element:
     start: int
     end: int = -1
     score: float = 0.0
+    holds: bool = False  # an article by its tag or role
 
 
 @dataclass
 class Page:
-    """Elements of a page in order, and its text in pieces."""
+    """Elements of a page in order, and its text in pieces. ``beside`` has the
+    pieces of running text that stand in an element's own paragraphs or sections."""
 
     elements: list[_Element] = field(default_factory=list)
     pieces: list[str] = field(default_factory=list)
+    beside: dict[int, list[int]] = field(default_factory=dict)
 
 
 def read_page(source: str) -> Page:
@@ -76,14 +85,19 @@ def read_page(source: str) -> Page:
         piece = html.unescape(raw) if "&" in raw else raw
         pieces.append(piece)
         # Running text counts for the container around its paragraph, half for the one around that.
-        links = aside = False
-        block = None
+        links = aside = prose = False
+        block = home = None
         for k in reversed(open_):
             e = elements[k]
             links |= e.tag == "a"
             aside |= e.aside
+            prose |= home is None and e.tag in _PROSE
             if block is None and e.tag not in _INLINE and e.tag not in _PARAGRAPHS:
                 block = k
+            if home is None and block is not None and e.tag != "section":
+                home = k
+        if not aside and (prose or not links) and piece.strip():  # lists of links are menus
+            page.beside.setdefault(home, []).append(len(pieces) - 1)
         if not links and not aside and (size := len(piece.strip())):
             elements[block].score += size
             if elements[block].parent >= 0:
@@ -120,10 +134,12 @@ def read_page(source: str) -> Page:
             last = next((i for i in range(len(open_) - 1, 0, -1) if elements[open_[i]].tag not in _INLINE), 0)
             if last and elements[open_[last]].tag in ended:
                 close(last)
-        names = [n for m in _ATTRIBUTE.finditer(attributes) for n in (m[2] or m[3] or m[4] or "").split()] if "=" in attributes else []
-        classes = sorted({re.sub(r"\d+", "", n) for m in _ATTRIBUTE.finditer(attributes) if m[1].lower() == "class" for n in (m[2] or m[3] or m[4] or "").split()}) if names else []
-        aside = tag in _ASIDE or tag not in ("html", "body") and any(_ASIDE_NAMES.fullmatch(n) for n in names)
-        elements.append(_Element(tag, f"{elements[open_[-1]].path.rstrip('/')}/{'.'.join([tag, *classes])}", open_[-1], aside, len(pieces)))
+        named = [(m[1].lower(), n) for m in _ATTRIBUTE.finditer(attributes) for n in (m[2] or m[3] or m[4] or "").split()] if "=" in attributes else []
+        classes = sorted({re.sub(r"\d+", "", n) for kind, n in named if kind == "class"})
+        holds = tag in _ARTICLE or any(kind == "role" and n.lower() in _ARTICLE for kind, n in named)
+        # The header of an article has its title.
+        aside = tag in _ASIDE and not (tag == "header" and any(elements[k].holds for k in open_)) or tag not in ("html", "body") and any(_ASIDE_NAMES.fullmatch(n) for _, n in named)
+        elements.append(_Element(tag, f"{elements[open_[-1]].path.rstrip('/')}/{'.'.join([tag, *classes])}", open_[-1], aside, len(pieces), holds=holds))
         open_.append(len(elements) - 1)
     text(source[at:])
     close(0)
@@ -136,15 +152,31 @@ def best_path(page: Page) -> str:
     return best.path if best.score > 0 else ""
 
 
+def _around(page: Page, k: int) -> tuple[int, list[int]]:
+    """The element that holds the article around element ``k``, and the pieces of
+    text beside it that belong to the same article."""
+    above = [k]
+    while (up := page.elements[above[-1]].parent) >= 0:
+        above.append(up)
+    articles = [i for i in above if page.elements[i].holds]
+    whole = articles[0] if articles else k
+    outer = articles[1:] or [i for i in above[1:] if not articles and page.elements[i].tag not in ("", "html", "body")]
+    return whole, next((page.beside[i] for i in outer if i in page.beside), [])
+
+
 def text_at(page: Page, path: str) -> str | None:
-    """Text of all containers with this path, or None if there is none. White space
-    becomes one space, also between blocks; what is not part of the article goes."""
-    wanted = [e for e in page.elements if e.path == path and not e.aside]
+    """Text of the articles around all containers with this path, or None if there
+    is none. White space becomes one space, also between blocks; what is not part of
+    the article goes."""
+    wanted = [k for k, e in enumerate(page.elements) if e.path == path and not e.aside]
     if not path or not wanted:
         return None
     left = [False] * (len(page.pieces) + 1)
-    for e in wanted:
+    for whole, beside in dict(_around(page, k) for k in wanted).items():
+        e = page.elements[whole]
         left[e.start : e.end] = [True] * (e.end - e.start)
+        for i in beside:
+            left[i] = True
     for e in page.elements:
         if e.aside:
             left[e.start : e.end] = [False] * (e.end - e.start)

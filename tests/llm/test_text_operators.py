@@ -155,6 +155,24 @@ def test_main_text_leaves_out_the_rest_of_the_page(spark):
     assert got[2] == got[3] == ("", 0) and got[4][0] == "plain < text"
 
 
+def main_texts(spark, bodies):
+    """Main text of each page, every page on a host of its own."""
+    rows = [(i, f"http://h{i}.example/x", f"<html><body><nav><a href=/>menu</a></nav>{b}<footer>end</footer></body></html>") for i, b in enumerate(bodies)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return [r.text for r in extract_main_text(spark, table).orderBy("page_id").collect()]
+
+
+def test_main_text_is_the_whole_article_around_its_longest_part(spark):
+    long, short = prose(1, 150), prose(2, 40)
+    parts = f"<h1>Title</h1><p>Lead</p><div class=content><p>{long}</p></div>"
+    split = f"<section class=a><p>{long}</p></section><section class=b><p>{short}</p></section>"
+    got = main_texts(spark, [
+        f"<article>{parts}</article>", f"<div class=post><ul><li><a href=/>Home</a></ul>{parts}</div><div class=legal>rights</div>", f"<article>{split}</article>", f"<div class=post>{split}</div>",
+        f"<main><h1>Title</h1><article><p>{long}</p></article></main>", f"<article><header><h1>Title</h1></header><p>{long}</p></article>",
+    ])
+    assert got == [f"Title Lead {long}"] * 2 + [f"{long} {short}"] * 2 + [f"Title {long}"] * 2
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, make, tmp_path):
     item = prose(7, 40)
     docs = make([f"{prose(i, 60)} {'grumbo' if i < 40 else ''}" for i in range(120)] + [prose(119, 60) + " ", f"{prose(300)} {item}"])
