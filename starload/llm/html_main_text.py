@@ -40,7 +40,8 @@ _INLINE = {
 }
 _ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "head", "object", "audio", "video", "canvas"}
 _ARTICLE = {"article", "main"}
-_PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_PROSE = {"p", "blockquote", *_HEADINGS}
 _PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dd", "dt", "td", "th", "pre", "blockquote", "figcaption", "ul", "ol", "dl", "tr", "tbody", "table"}
 # First words of class names, ids and roles of what is not part of an article.
 _ASIDE_NAMES = re.compile(
@@ -48,6 +49,8 @@ _ASIDE_NAMES = re.compile(
     r"|pop-?up\w*|modal|newsletter|subscri\w*|share|sharing|social|related|recommend\w*|comments?|commentlist|disqus\w*|respond|replies|complementary|contentinfo|navigation|search)(?:[-_].*)?",
     re.I,
 )
+# Ids of sections and headings are often made from the heading, as "related-work". Only these say that readers wrote the text.
+_READERS = re.compile(r"comments?|commentlist|disqus\w*|respond|replies", re.I)
 # An opening tag of the first kind ends an open element of the second.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -62,6 +65,7 @@ class _Element:
     end: int = -1
     score: float = 0.0
     holds: bool = False  # an article by its tag or role
+    doubtful: bool = False  # not part of the article if it is mostly links
 
 
 @dataclass
@@ -78,6 +82,7 @@ def read_page(source: str) -> Page:
     """Elements and text pieces of a page, however broken its markup is."""
     page = Page([_Element("", "/", -1, False, 0)])
     elements, pieces, open_ = page.elements, page.pieces, [0]
+    linked: set[int] = set()
 
     def text(raw: str) -> None:
         if not raw:
@@ -96,6 +101,8 @@ def read_page(source: str) -> Page:
                 block = k
             if home is None and block is not None and e.tag != "section":
                 home = k
+        if links:
+            linked.add(len(pieces) - 1)
         if not aside and (prose or not links) and piece.strip():  # lists of links are menus
             page.beside.setdefault(home, []).append(len(pieces) - 1)
         if not links and not aside and (size := len(piece.strip())):
@@ -105,7 +112,11 @@ def read_page(source: str) -> Page:
 
     def close(depth: int) -> None:
         for k in open_[depth:]:
-            elements[k].end = len(pieces)
+            e = elements[k]
+            e.end = len(pieces)
+            if e.doubtful:
+                sizes = [len(pieces[i].strip()) * (1 if i in linked else -1) for i in range(e.start, e.end)]
+                e.aside |= sum(sizes) > 0
         del open_[depth:]
 
     at = 0
@@ -138,8 +149,18 @@ def read_page(source: str) -> Page:
         classes = sorted({re.sub(r"\d+", "", n) for kind, n in named if kind == "class"})
         holds = tag in _ARTICLE or any(kind == "role" and n.lower() in _ARTICLE for kind, n in named)
         # The header of an article has its title.
-        aside = tag in _ASIDE and not (tag == "header" and any(elements[k].holds for k in open_)) or tag not in ("html", "body") and any(_ASIDE_NAMES.fullmatch(n) for _, n in named)
-        elements.append(_Element(tag, f"{elements[open_[-1]].path.rstrip('/')}/{'.'.join([tag, *classes])}", open_[-1], aside, len(pieces), holds=holds))
+        aside = tag in _ASIDE and not (tag == "header" and any(elements[k].holds for k in open_))
+        doubtful = False
+        if tag not in ("html", "body"):
+            heading = tag in _HEADINGS
+            titled = heading or tag == "section" or "section" in classes
+            for kind, n in named:
+                if _ASIDE_NAMES.fullmatch(n):
+                    if kind == "id" and titled and (heading or not _READERS.fullmatch(n)):
+                        doubtful = True
+                    else:
+                        aside = True
+        elements.append(_Element(tag, f"{elements[open_[-1]].path.rstrip('/')}/{'.'.join([tag, *classes])}", open_[-1], aside, len(pieces), holds=holds, doubtful=doubtful))
         open_.append(len(elements) - 1)
     text(source[at:])
     close(0)

@@ -173,6 +173,17 @@ def test_main_text_is_the_whole_article_around_its_longest_part(spark):
     assert got == [f"Title Lead {long}"] * 2 + [f"{long} {short}"] * 2 + [f"Title {long}"] * 2
 
 
+def test_sections_named_after_their_heading_stay(spark):
+    first, second = prose(1, 80), prose(2, 40)
+    section = "<section id={0}><h2 id={0}-1>Heading</h2><p>{1}</p></section>"
+    links = "<a href=/1>another story</a> <a href=/2>one more</a>"
+    got = main_texts(spark, [
+        f"<article><p>{first}</p>{section.format(name, text)}</article>"
+        for name, text in [("related-work", second), ("search-methods", second), ("related-stories", links), ("comments", second)]
+    ])
+    assert got == [f"{first} Heading {second}"] * 2 + [first] * 2
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, make, tmp_path):
     item = prose(7, 40)
     docs = make([f"{prose(i, 60)} {'grumbo' if i < 40 else ''}" for i in range(120)] + [prose(119, 60) + " ", f"{prose(300)} {item}"])
