@@ -30,7 +30,6 @@ CHAR_CLASSES = ["lower", "upper", "digit", "symbol", "space", "other"]
 _BINS = len(ANY_LANGUAGE) + 1
 _SPACE = r"[\x20\x09-\x0D]+"
 _SYMBOLS = "#*$%&|<>"
-_POSITION_BITS = 26
 
 
 @dataclass(frozen=True)
@@ -66,20 +65,19 @@ def _repeated_window_words(windows: str) -> dict[str, Column]:
     """Steps that count the words in windows of three found twice or more.
 
     ``windows`` holds the hash of the window that starts at each word. Returns
-    columns to add in turn; the last holds the count. Each hash gives its low
-    bits to its position (up to 67 million words); sorting these numbers puts
-    equal windows side by side, so no window is compared with all others.
+    columns to add in turn; the last holds the count. Sorting the hashes with
+    their positions puts equal windows side by side, so no window is compared
+    with all others.
     """
-    low = F.lit((1 << _POSITION_BITS) - 1)
     some_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-    marked = F.transform(windows, lambda h, i: h.bitwiseAND(F.bitwise_not(low)).bitwiseOR(i))
-    near = lambda x, i: F.coalesce(F.shiftright(x.bitwiseXOR(F.get("__sorted", i)), _POSITION_BITS) == 0, F.lit(False))
+    marked = F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("place")))
+    near = lambda x, i: F.coalesce(x["hash"] == F.get("__sorted", i)["hash"], F.lit(False))
     repeated = F.filter("__sorted", lambda x, i: near(x, i - 1) | near(x, i + 1))
     # Each start covers three words, or as many as lie before the next start.
     covered = F.transform("__starts", lambda s, i: F.least(F.lit(3), F.coalesce(F.get("__starts", i + 1) - s, F.lit(3))))
     return {
         "__sorted": F.when(some_repeat, F.sort_array(marked)),
-        "__starts": F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(low))),
+        "__starts": F.sort_array(F.transform(repeated, lambda x: x["place"])),
         "n_repeat_words": F.coalesce(F.aggregate(covered, F.lit(0).cast("long"), lambda n, c: n + c), F.lit(0).cast("long")),
     }
 

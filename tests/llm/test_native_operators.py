@@ -6,7 +6,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from starload.llm.quality_rules import judge_quality, text_profile
+from starload.llm.quality_rules import _repeated_window_words, judge_quality, text_profile
 from starload.llm.sharding import assign_shards, shard_manifest
 from starload.llm.source_mixing import mix_sources, source_rates
 from starload.llm.url_filter import judge_urls, url_rules
@@ -95,3 +95,11 @@ def test_high_rates_and_odd_rows_mix(spark, odd):
     assert 250 * 0.7 < copies < 250 * 1.3
     assert mix_sources(odd).columns == odd.columns
     assert mix_sources(odd.limit(0)).count() == 0
+
+
+def test_windows_repeat_only_if_their_whole_hashes_are_equal(spark):
+    hashes = [100 << 26, 1, 2, 300 << 26, 100 << 26]
+    df = spark.createDataFrame([(hashes,)], "windows array<long>")
+    for name, column in _repeated_window_words("windows").items():
+        df = df.withColumn(name, column)
+    assert df.first().n_repeat_words == 6
