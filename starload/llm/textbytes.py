@@ -7,6 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Texts are worked on in blocks of about this many bytes; a longer text is a block of its own.
 BLOCK_BYTES = 1 << 20
@@ -29,6 +30,16 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
         row = end
 
 
+def batch_blocks(batch: pa.RecordBatch, column: str = "text", block_bytes: int = 4 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose texts have about ``block_bytes`` together."""
+    sizes = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    row = 0
+    while row < len(sizes):
+        end = max(row + 1, int(np.searchsorted(sizes, (sizes[row - 1] if row else 0) + block_bytes, "right")))
+        yield batch.slice(row, end - row)
+        row = end
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers so that every output bit depends on every input bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
