@@ -3,10 +3,11 @@
 import hashlib
 import random
 import re
+import time
 
 import corpus_pipeline
 from starload.llm.decontamination import banded_edit_distance, drop_contaminated, find_leaks
-from starload.llm.html_main_text import extract_main_text
+from starload.llm.html_main_text import best_path, extract_main_text, read_page, text_at
 from starload.llm.near_duplicates import NearDuplicatePlan, drop_near_duplicates, near_duplicates
 from starload.llm.quality_classifier import score_quality, train_quality
 from starload.llm.repeated_passages import remove_repeated_passages
@@ -184,6 +185,31 @@ def test_sections_named_after_their_heading_stay(spark):
     assert got == [f"{first} Heading {second}"] * 2 + [first] * 2
 
 
+def test_wrappers_named_like_page_furniture_keep_the_article(spark):
+    long, comment = prose(1, 150), "very nice " * 300
+    article = f"<h1>Title</h1><p>{long}</p><div class=sidebar>more</div><div class='comments-area'><article class=comment-body><p>{comment}</p></article></div>"
+    got = main_texts(spark, [
+        f"<article class='post comments-open'>{article}</article>", f"<article class='post ad-free'>{article}</article>", f"<main class=header-fixed>{article}</main>",
+        f"<div class=sidebar-right><article>{article}</article></div>", f"<form action=/><div class=page>{article}</div></form>",
+    ])
+    assert got == [f"Title {long}"] * 5
+
+
+def test_article_split_over_the_body_stays_whole(spark):
+    first, second = prose(1, 150), prose(2, 60)
+    parts = f"<div class=opening><p data-x=it's>{first}</p></div><div class=rest><p>{second}</p><p title='a > b' class=\"x\">More isn't less</p></div>"
+    got = main_texts(spark, [f"<h1>Title</h1>{parts}<p>End</p>", f"<h1>Title</h1><article>{parts}</article><p>End</p>", f"<h1>Title</h1>{parts}<p>End</p><div id=comments><p>nice</p></div>"])
+    assert got == [f"Title {first} {second} More isn't less End"] * 3
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    start = time.process_time()
+    for tag in ("<font>", "<div>", "<div class=ad>", "<p>", "<font></b>"):
+        page = read_page("<p>word " + f"{tag}word " * 12_000)
+        assert best_path(page) and text_at(page, best_path(page)) is not None
+    assert time.process_time() - start < 5
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, make, tmp_path):
     item = prose(7, 40)
     docs = make([f"{prose(i, 60)} {'grumbo' if i < 40 else ''}" for i in range(120)] + [prose(119, 60) + " ", f"{prose(300)} {item}"])
