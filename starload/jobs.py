@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starload.analyses import reports, visits
 from starload.functions.json import read_text_fields
-from starload.loads import star
+from starload.loads import merges, star
 from starload.loads.run import (
     STAR_TABLES,
     StoppedEarly,
@@ -354,14 +354,12 @@ def upsert_restaurant_dim(spark: SparkSession, root: str, as_of: str = AS_OF) ->
 
 
 def merge_skip_unchanged(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    """Classify incoming names and write only the inserted and updated ones;
-    ``star.current_names`` reads them over the dimension."""
+    """Classify incoming names and merge the inserted and updated ones into the
+    published dimension, of which only the buckets with such a name are rewritten."""
     t = Tables(spark, root)
     wh = _warehouse(spark, root, "merge")
-    run = wh.new_run()
-    changes = run.write("restaurant_changes", star.restaurant_changes(t.restaurant_dim, t.inspections, as_of))
-    run.append("restaurant_dim_changes", star.changed_names(changes, run.number))
-    run.publish()
+    changes = materialize(star.restaurant_changes(wh.table("restaurant_dim"), t.inspections, as_of), spark, "name-changes")
+    merges.merge_names(wh, changes)
     return changes
 
 
@@ -392,16 +390,12 @@ def replace_latest_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_updated_visits(spark: SparkSession, root: str) -> DataFrame:
-    """Replace the published rows of visits that the source has corrected. Only
-    the corrected visits are written; ``star.current_facts`` reads them over the fact."""
+    """Replace the published rows of visits that the source has corrected, and return
+    the fact as published. Only months with a corrected visit are rewritten."""
     t = Tables(spark, root)
     staged = materialize(_staged(t), spark, "staged-fact")
     wh = _warehouse(spark, root, "merge-visits")
-    run = wh.new_run()
-    rows = star.corrected_visits(t.inspection_fact, staged).withColumn("version", F.lit(run.number))
-    changed = run.append("inspection_fact_changes", rows)
-    run.publish()
-    return star.current_facts(t.inspection_fact, changed)
+    return wh.table("inspection_fact", merges.merge_visits(wh, staged)).select(*FACT_COLUMNS)
 
 
 def replay_restaurant_upserts(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from starload.loads import star
+from starload.loads import merges, star
 from starload.operators.raw import flatten_blobs, pack_rows, raw_rows
 from starload.operators.relational import null_safe_difference
 from starload.plans.dataset import FACT_COLUMNS, SNAPSHOT_KEYS, STAR_SCHEMAS
@@ -131,10 +131,13 @@ def load_run(
     staged_fact = star.stage_fact(typed, dims["restaurant_dim"], dims["address_dim"], dims["cuisine_dim"])
     if fact_mode == "append":
         # Only the unseen rows are written; earlier fact files are kept as they are.
-        fresh = null_safe_difference(staged_fact, previous["inspection_fact"], FACT_COLUMNS)
-        fact = run.append("inspection_fact", fresh.select(*FACT_COLUMNS))
+        if merges.MONTH in previous["inspection_fact"].columns:
+            merges.append_visits(run, staged_fact)
+        else:
+            fresh = null_safe_difference(staged_fact, previous["inspection_fact"], FACT_COLUMNS)
+            run.append("inspection_fact", fresh.select(*FACT_COLUMNS))
     else:
-        fact = run.write("inspection_fact", staged_fact)
+        run.write("inspection_fact", staged_fact)
     checkpoint("fact")
 
     report = quality_gate_report(rows, typed, raw, catalog, dims)

@@ -73,18 +73,6 @@ def restaurant_changes(restaurant_dim: DataFrame, typed: DataFrame, as_of: str,
     )
 
 
-def changed_names(changes: DataFrame, version: int) -> DataFrame:
-    """The rows that a merge has to write: inserted and updated names only."""
-    touched = changes.where(F.col("action") != "unchanged")
-    return touched.select("restaurant_id", F.col("new_name").alias("restaurant_name"), F.lit(version).alias("version"))
-
-
-def current_names(restaurant_dim: DataFrame, changed: DataFrame) -> DataFrame:
-    """The restaurant dimension with the newest version of every changed name."""
-    newest = changed.groupBy("restaurant_id").agg(F.max_by("restaurant_name", "version").alias("restaurant_name"))
-    return type1_upsert(restaurant_dim, newest, "restaurant_id", "restaurant_name")
-
-
 def new_members_by_pull(spark: SparkSession, dim: DataFrame, key: str, parts: list[str], incoming: DataFrame) -> DataFrame:
     """Every member after loading all pulls in turn: ``key``, the parts, and the
     ``version`` and ``first_pull`` of the load that added it (0 and NULL for the
@@ -185,14 +173,6 @@ def corrected_visits(fact: DataFrame, staged: DataFrame) -> DataFrame:
     return staged.join(differing.select(*VISIT).distinct(), VISIT, "left_semi").select(*FACT_COLUMNS)
 
 
-def current_facts(fact: DataFrame, changed: DataFrame) -> DataFrame:
-    """``fact`` with the newest ``version`` of every changed visit in place of
-    its old rows; no row twice."""
-    newest = changed.groupBy(*VISIT).agg(F.max("version").alias("version"))
-    rows = changed.join(newest, [*VISIT, "version"], "left_semi").select(*FACT_COLUMNS)
-    return fact.join(newest, VISIT, "left_anti").select(*FACT_COLUMNS).unionAll(rows).distinct()
-
-
 def fact_values(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Fact rows with the values of the three dimensions in place of their ids."""
     joined = fact.join(dims["restaurant_dim"], "restaurant_id").join(dims["cuisine_dim"], "cuisine_id").join(dims["address_dim"], "address_id")

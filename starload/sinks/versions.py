@@ -22,7 +22,10 @@ A table that a run does not change keeps its previous paths in the new
 manifest, so publishing never copies unchanged data. A table may span
 several folders: a run that only adds rows (the accumulated fact) writes the
 new rows to one new folder and publishes the previous folders plus that one,
-instead of rewriting the whole table.
+instead of rewriting the whole table. A table may also be kept in partitions, so
+that a merge rewrites only those it touches: Spark writes them as
+``tables/<name>/partitions/<column>=<value>/load=v<version>-<run>/``, and a version
+names the folders of all its partitions.
 """
 
 from __future__ import annotations
@@ -81,7 +84,14 @@ class Warehouse:
         v = version or self.current()
         if v is None or name not in v.paths:
             raise KeyError(f"table {name} is not published in {self.root}")
-        return self.spark.read.parquet(*v.paths[name])
+        return self._read(v.paths[name])
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        """Rows of some folders; those of partitions also have the partition's column."""
+        if "/partitions/" not in paths[0]:
+            return self.spark.read.parquet(*paths)
+        root = paths[0].partition("/partitions/")[0] + "/partitions"
+        return self.spark.read.option("basePath", root).parquet(*paths).drop("load")
 
     def summary(self, version: Version | None = None) -> DataFrame:
         """One row per table of a version: version, table_name, row_count.
@@ -190,6 +200,23 @@ class Run:
         self.written[name] = earlier + ((path,) if added.take(1) or not earlier else ())
         return self.warehouse.spark.read.parquet(*self.written[name])
 
+    def write_partitions(self, name: str, rows: DataFrame, column: str, replaced: Sequence[object] | None = None) -> DataFrame:
+        """Write ``rows`` into one folder for each value of ``column``. They take the
+        place of the partitions ``replaced`` (None: of the whole table); all other
+        partitions keep their files. Returns the whole table."""
+        root, load = f"{self.warehouse.root}/tables/{name}/partitions", f"v{self.number}-{self.run_id}"
+        spread = rows.hint("rebalance", column).withColumn("load", F.lit(load))
+        spread.write.mode("append").partitionBy(column, "load").parquet(root)
+        try:
+            files = self.warehouse.spark.read.parquet(f"{root}/*/load={load}").inputFiles()
+        except AnalysisException:  # no row was written
+            files = []
+        new = {f"{root}/{file.split('/')[-3]}/load={load}" for file in files}
+        gone = {f"{column}={value}" for value in replaced or ()}
+        earlier = self.base.paths.get(name, ()) if self.base and replaced is not None else ()
+        self.written[name] = tuple(sorted(new.union(path for path in earlier if path.split("/")[-2] not in gone)))
+        return self.warehouse._read(self.written[name])
+
     def _new_folder(self, name: str) -> str:
         return f"{self.warehouse.root}/tables/{name}/v{self.number}-{self.run_id}"
 

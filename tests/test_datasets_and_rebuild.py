@@ -40,18 +40,6 @@ def test_star_rebuilt_from_raw_matches_sql(spark):
     assert ok, message
 
 
-def test_merging_the_same_visits_again_writes_nothing(spark):
-    row = lambda place, day, code: (place, 1, 1, dt.date(2024, 1, day), None, None, code, None, None, "A")
-    table = lambda *rows: spark.createDataFrame(rows, FACT_SCHEMA)
-    fact = table(row(1, 1, "x"), row(1, 2, "x"), row(1, 2, "y"), row(2, 1, None), row(None, 1, "z"))
-    staged = table(row(1, 2, "y"), row(2, 1, None), row(3, 1, "n"))
-    changed = star.corrected_visits(fact, staged)
-    assert {(r.restaurant_id, r.violation_code) for r in changed.collect()} == {(1, "y"), (3, "n")}
-    merged = star.current_facts(fact, changed.withColumn("version", F.lit(2)))
-    assert {(r[0], r[3].day, r[6]) for r in merged.collect()} == {(1, 1, "x"), (1, 2, "y"), (2, 1, None), (None, 1, "z"), (3, 1, "n")}
-    assert star.corrected_visits(merged, staged).count() == 0
-
-
 def test_landed_pages_tell_null_from_absent(spark, tmp_path):
     early = dt.date(2024, 6, 3)
     _write_pages(spark, tmp_path, "csv_pages", (PULL, 'a,b\n1,\n2,""\n'), (PULL, "b,New\nx,y\n"), (early, "a\n"))

@@ -76,20 +76,6 @@ def test_json_field_access_matches_python(spark, folder):
     assert _bag(jobs.json_field_access(spark, root)) == sorted(want, key=repr)
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_merge_of_changes_equals_upsert(spark, folder):
-    root = data_dir(folder)
-    t = jobs.Tables(spark, root)
-    changes = star.restaurant_changes(t.restaurant_dim, t.inspections, jobs.AS_OF)
-    written = star.changed_names(changes, 1)
-    assert written.count() == changes.where("action <> 'unchanged'").count()
-    merged = star.current_names(t.restaurant_dim, written)
-    upserted = star.upsert_restaurant_dim(t.restaurant_dim, t.inspections, jobs.AS_OF)
-    assert _bag(merged) == _bag(upserted)
-    actions = {r.action for r in changes.collect()}
-    assert actions <= {"insert", "update", "unchanged"}
-
-
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_preview_is_a_hundred_real_rows(spark, folder):
     root = data_dir(folder)
