@@ -31,10 +31,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from starload.llm.textbytes import batch_blocks
+from starload.llm.textbytes import BLOCK_BYTES, batch_blocks
 from starload.llm.vocabularies import byte_letters
 
-PIECES_REMEMBERED = 1 << 19
+PIECES_REMEMBERED = 1 << 18
 ROWS_AT_ONCE = 1 << 14
 SHORT_WORD = 128
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -165,7 +165,7 @@ def encode_texts(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = byte_pairs(vocabulary).encode
         for batch in batches:
-            for rows in batch_blocks(batch):
+            for rows in batch_blocks(batch, block_bytes=BLOCK_BYTES):
                 ids = encode([text or b"" for text in rows["text"].to_pylist()])
                 yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
