@@ -178,7 +178,8 @@ def decode_ids(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = byte_pairs(vocabulary).decode
         for batch in batches:
-            texts = [decode(ids) for ids in batch["ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+            for rows in batch_blocks(batch, "ids", BLOCK_BYTES):
+                texts = [decode(ids) for ids in rows["ids"].to_pylist()]
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], [*rows.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema, T.StructField("decoded", T.StringType())]))

@@ -42,7 +42,7 @@ from starload.session import materialize
 
 # The most common pairs that are sent to every task, about 16 bytes each.
 COMMON_PAIRS = 500_000
-WORDS_REMEMBERED = 1 << 20
+WORDS_REMEMBERED = 1 << 18
 # How the byte-level vocabulary cuts a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # No token of either side goes on past the last sign before a space.
