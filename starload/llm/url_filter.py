@@ -43,14 +43,15 @@ def _short(digest: Column) -> Column:
     return F.substring(digest, 1, 8)
 
 
-def _expressions(host: Column, path: Column) -> Column:
-    """All (host suffix, path prefix) pairs; prefixes end at a slash or are the whole path."""
+def _expressions(host: Column, path: Column, most_labels: int, most_folders: int) -> Column:
+    """All (host suffix, path prefix) pairs that a rule could name, given the most host
+    labels and slashes that a rule has. Prefixes end at a slash or are the whole path."""
     labels = F.split(host, r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    suffixes = F.transform(F.sequence(F.greatest(F.lit(1), F.size(labels) - most_labels + 1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     parts = F.split(path, "/")
     folders = F.when(
-        F.size(parts) > 1,
-        F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda i: F.concat(F.array_join(F.slice(parts, F.lit(1), i), "/"), F.lit("/"))),
+        (F.size(parts) > 1) & F.lit(most_folders > 0),
+        F.transform(F.sequence(F.lit(1), F.least(F.size(parts) - 1, F.lit(max(1, most_folders)))), lambda i: F.concat(F.array_join(F.slice(parts, F.lit(1), i), "/"), F.lit("/"))),
     ).otherwise(F.array().cast("array<string>"))
     prefixes = F.array_distinct(F.concat(folders, F.array(path)))
     return F.flatten(F.transform(suffixes, lambda h: F.transform(prefixes, lambda p: F.struct(h.alias("host"), p.alias("path")))))
@@ -71,10 +72,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         F.concat("host", "path").alias("rule"), "verdict", F.length("host").alias("host_length"),
         _digest(F.col("host"), F.col("path")).alias("digest"),
     ).withColumn("short", _short(F.col("digest")))
+    parts_of = lambda column, sign: F.coalesce(F.max(F.size(F.split(column, sign))), F.lit(1))
+    most_labels, slashes = rules.select(parts_of("host", r"\."), parts_of("path", "/") - 1).first()
     # Each distinct address is looked up once, so a much-linked address costs no more than any other.
     addresses = judged.where(F.col("host") != "").select("host", "path").distinct()
     looked_up = (
-        addresses.select("host", "path", F.explode(_expressions(F.col("host"), F.col("path"))).alias("e"))
+        addresses.select("host", "path", F.explode(_expressions(F.col("host"), F.col("path"), most_labels, slashes)).alias("e"))
         .withColumn("full", _digest(F.col("e.host"), F.col("e.path")))
         .withColumn("short", _short(F.col("full")))
         .select("host", "path", "full", "short")

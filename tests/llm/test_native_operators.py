@@ -2,6 +2,7 @@
 
 import math
 import re
+import time
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -75,6 +76,15 @@ def test_urls_follow_the_longest_rule(spark):
     assert judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_long_urls_take_time_in_proportion(spark):
+    rules = url_rules(spark, [("block", "example.com", "/a/b/"), ("allow", "com", "/" + "a/" * 3)])
+    urls = ["http://www.example.com/a/b/" + "c/" * 50_000, "http://" + "x." * 50_000 + "com/a/a/a/"]
+    start = time.monotonic()
+    got = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).orderBy("page_id").collect()
+    assert [(r.rule, r.verdict) for r in got] == [("example.com/a/b/", "block"), ("com/a/a/a/", "allow")]
+    assert time.monotonic() - start < 30
+
+
 def test_sources_reach_their_target_shares(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"), F.when(F.col("id") % 10 == 0, "small").otherwise("large").alias("source"))
     weights = spark.createDataFrame([("small", 0.6), ("large", 0.4)], "source string, weight double")
