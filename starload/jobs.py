@@ -40,6 +40,7 @@ from starload.sinks.versions import GateFailed, Warehouse
 from starload.sources import inference
 from starload.streaming import blobs as blob_stream
 from starload.streaming import pages as page_stream
+from starload.streaming import star as star_stream
 from starload.sources.extract import drop_repeated_headers, pull_rows, staged_pull
 from starload.sources.pages import first_fetches, page_headers, parse_pages, staging_schema
 from starload.sources.scan import scan_pages, trace_citations
@@ -686,6 +687,16 @@ def stream_page_ingest(spark: SparkSession, root: str, max_files_per_trigger: in
     return page_stream.read_snapshot_sink(spark, f"{base}/rows")
 
 
+def keep_star_current(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Build the star from the fetched pages as they land, starting from nothing, and
+    return the fact with its dimension values once every landed page is in it."""
+    base = scratch_path(spark, "current-star")
+    wh = Warehouse(spark, f"{base}/star")
+    pages = page_stream.read_pages_stream(spark, _table_glob(root, "csv_pages"), max_files_per_trigger)
+    star_stream.keep_current(pages, wh, f"{base}/checkpoint").awaitTermination()
+    return star_stream.current_star(wh)
+
+
 def stream_blob_flatten(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Cast the raw blobs as a stream into typed rows keyed by blob_id and
     return the sink's committed rows once every landed blob is processed."""
