@@ -18,7 +18,7 @@ from starload.analyses.sqltext import data_rows_sql
 from starload.operators.relational import latest_rows_where, null_safe_difference, top_k
 from starload.plans.dataset import ADDRESS_PARTS, FACT_COLUMNS, SOURCE_KEYS
 from starload.sources.extract import drop_repeated_headers
-from starload.sources.pages import first_fetches, page_headers
+from starload.sources.pages import first_fetches, join_refetched, page_headers
 
 
 # --- Published star -------------------------------------------------------
@@ -472,12 +472,11 @@ SELECT camis, inspection_date, violation_code FROM {data_rows_sql(earlier)} y
 
 def page_refetch_report(pages: DataFrame) -> DataFrame:
     """Pages fetched more than once, with how many different bodies came back."""
-    per = pages.groupBy("pull_date", "page_no").agg(
+    return join_refetched(pages, "inner").groupBy("pull_date", "page_no").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count_distinct("body").alias("distinct_bodies"),
         F.min("fetch_id").alias("first_fetch_id"),
     )
-    return per.where(F.col("fetches") > 1)
 
 
 PAGE_REFETCH_REPORT_SQL = """

@@ -23,7 +23,7 @@ from starload.operators.raw import flatten_blobs, pack_rows, raw_rows
 from starload.operators.relational import null_safe_difference
 from starload.plans.dataset import FACT_COLUMNS, SNAPSHOT_KEYS, STAR_SCHEMAS
 from starload.plans.registry import DatasetEntry
-from starload.quality.checks import quality_gate_report
+from starload.quality.checks import gate_report
 from starload.sinks.versions import Run, Version, Warehouse
 from starload.session import scratch_path
 from starload.sinks.snapshot import read_csv, write_csv
@@ -69,12 +69,12 @@ def _previous_star(spark: SparkSession, run: Run) -> dict[str, DataFrame]:
     return {n: (run.previous(n) if n in run.base.paths else empty[n]) for n in STAR_TABLES}
 
 
-def load_raw(run: Run, staged_text: DataFrame, as_of: str, table: str = "inspection_blobs") -> tuple[DataFrame, DataFrame]:
+def load_raw(run: Run, staged_text: DataFrame, as_of: str, table: str = "inspection_blobs") -> DataFrame:
     """Keep every data row as a JSON object of whatever fields it came with, also
-    unknown ones. Returns the data rows and the raw table."""
+    unknown ones. Returns the raw table."""
     keys = [c for c in staged_text.columns if c not in RECORD_KEYS]
     rows = drop_repeated_headers(staged_text, keys)
-    return rows, run.write(table, raw_rows(pack_rows(rows, keys), as_of))
+    return run.write(table, raw_rows(pack_rows(rows, keys), as_of))
 
 
 def load_dimensions(spark: SparkSession, run: Run, previous: Mapping[str, DataFrame], typed: DataFrame, as_of: str) -> dict[str, DataFrame]:
@@ -120,7 +120,7 @@ def load_run(
         if stop_after == step:
             raise StoppedEarly(f"stopped after {step}; version {run.base.number if run.base else 0} stays published")
 
-    rows, raw = load_raw(run, staged_text, as_of)
+    raw = load_raw(run, staged_text, as_of)
     checkpoint("raw")
     typed = run.write("inspections", flatten_blobs(raw))
     checkpoint("typed")
@@ -140,7 +140,9 @@ def load_run(
         run.write("inspection_fact", staged_fact)
     checkpoint("fact")
 
-    report = quality_gate_report(rows, typed, raw, catalog, dims)
+    # Both counts were taken while the tables were written.
+    counts = spark.createDataFrame([(run.rows["inspection_blobs"], run.rows["inspections"])], "source_rows bigint, loaded_rows bigint")
+    report = gate_report(counts, typed, raw, catalog, dims)
     checkpoint("checks")
     version = run.publish(report)
     return LoadResult(version, warehouse.spark.read.parquet(*version.paths["quality_report"]))
@@ -152,7 +154,7 @@ def load_dataset(spark: SparkSession, warehouse: Warehouse, entry: DatasetEntry,
     replaced together; all others stay as they are."""
     staged = through_snapshot(spark, pages)
     run = warehouse.new_run()
-    _, raw = load_raw(run, staged, pull, entry.raw_table)
+    raw = load_raw(run, staged, pull, entry.raw_table)
     run.write(entry.typed_table, flatten_blobs(raw, entry.fields))
     return run.publish()
 

@@ -283,7 +283,12 @@ def quality_gate_report(
     Publication may proceed only when every blocking check has zero
     violations (see ``gate_passes``).
     """
-    rc = row_count_reconciliation(source_rows, typed).select(
+    return gate_report(row_count_reconciliation(source_rows, typed), typed, blobs, catalog, dims)
+
+
+def gate_report(counts: DataFrame, typed: DataFrame, blobs: DataFrame, catalog: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+    """The gate report, given one row with ``source_rows`` and ``loaded_rows``."""
+    rc = counts.select(
         F.lit("row_count").alias("check_name"),
         F.abs(F.col("source_rows") - F.col("loaded_rows")).cast("long").alias("violations"),
         F.lit(True).alias("blocking"),

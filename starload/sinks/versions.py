@@ -35,7 +35,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -177,15 +177,18 @@ class Run:
         self.number = (base.number if base else 0) + 1
         self.run_id = uuid.uuid4().hex[:12]
         self.written: dict[str, tuple[str, ...]] = {}
+        self.rows: dict[str, int] = {}
 
     def previous(self, name: str) -> DataFrame:
         return self.warehouse.table(name, self.base)
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write one table of this run and return it read back (lineage cut)."""
-        path = self._new_folder(name)
-        df.write.mode("errorifexists").parquet(path)
+        """Write one table of this run and return it read back (lineage cut). Its rows
+        are counted as they are written."""
+        path, seen = self._new_folder(name), Observation()
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         self.written[name] = (path,)
+        self.rows[name] = seen.get.get("rows", 0)
         return self.warehouse.spark.read.parquet(path)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:

@@ -24,8 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starload.functions.columns import qcol
+from starload.operators.relational import broadcast_if_small
 
 PAGE_KEYS = ["pull_date", "page_no"]
+# Up to this many refetched pages travel to every task, about 40 bytes each.
+BROADCAST_PAGES = 1_000_000
 
 RECORD_SCHEMA = T.StructType(
     [
@@ -84,16 +87,23 @@ def _header_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         )
 
 
-def first_fetches(pages: DataFrame) -> DataFrame:
-    """One fetch per page (pull_date, page_no): the one with the lowest fetch_id.
+def refetched_pages(pages: DataFrame) -> DataFrame:
+    """Pages fetched more than once: the page, how many ``fetches``, and the first one's id."""
+    fetches = pages.groupBy(*PAGE_KEYS).agg(F.count("*").alias("fetches"), F.min("fetch_id").alias("first_fetch_id"))
+    return fetches.where("fetches > 1")
 
-    A single aggregation with ``min_by``; map-side partial aggregation keeps
-    at most one body per page and task before the shuffle.
-    """
-    first = pages.groupBy(*PAGE_KEYS).agg(
-        F.min_by(F.struct("fetch_id", "body"), F.col("fetch_id")).alias("_f")
-    )
-    return first.select(*PAGE_KEYS, "_f.fetch_id", "_f.body")
+
+def join_refetched(pages: DataFrame, kind: str) -> DataFrame:
+    """``pages`` joined to those fetched more than once. These are few, so the page
+    bodies stay where they are read: nothing shuffles or sorts them."""
+    again = broadcast_if_small(refetched_pages(pages).withColumnsRenamed({k: f"_{k}" for k in PAGE_KEYS}), BROADCAST_PAGES)
+    return pages.join(again, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in PAGE_KEYS], kind)
+
+
+def first_fetches(pages: DataFrame) -> DataFrame:
+    """One fetch per page (pull_date, page_no): the one with the lowest fetch_id."""
+    first = join_refetched(pages, "left").where("first_fetch_id IS NULL OR fetch_id = first_fetch_id")
+    return first.select(*PAGE_KEYS, "fetch_id", "body")
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:

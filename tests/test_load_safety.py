@@ -11,7 +11,7 @@ from starload.functions.casts import castable
 from starload.loads.run import load_run, seed_warehouse
 from starload.session import scratch_path
 from starload.sinks.versions import GateFailed, Warehouse
-from starload.sources.pages import field_columns, page_fields, parse_pages
+from starload.sources.pages import field_columns, first_fetches, page_fields, parse_pages
 from tests.conftest import data_dir
 
 PULL = dt.date(2024, 6, 17)
@@ -74,3 +74,21 @@ def test_failed_check_stops_publication(spark):
     with pytest.raises(GateFailed, match="row_count=3"):
         run.publish(report)
     assert wh.current().number == 1
+
+
+def test_rows_are_counted_while_written(spark, tmp_path):
+    run = Warehouse(spark, str(tmp_path)).new_run()
+    run.write("some", spark.range(7))
+    run.write("none", spark.range(7).where("id < 0"))
+    run.write("empty", spark.createDataFrame([], "id long"))
+    assert run.rows == {"some": 7, "none": 0, "empty": 0}
+
+
+def test_page_bodies_are_not_shuffled(spark):
+    pages = spark.read.parquet(data_dir("sf0.001") + "/csv_pages.parquet")
+    first = first_fetches(pages)
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if ("Exchange" in line or "Sort" in line or "Aggregate" in line) and "body" in line]
+    assert "BroadcastHashJoin" in plan and not moved
+    lowest = pages.groupBy("pull_date", "page_no").agg(F.min("fetch_id").alias("fetch_id"))
+    assert sorted(r.fetch_id for r in first.collect()) == sorted(r.fetch_id for r in lowest.collect())
