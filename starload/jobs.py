@@ -33,7 +33,7 @@ from starload.operators.relational import null_safe_difference, recent_rows
 from starload.operators.repairs import merge_repeated_members, repoint
 from starload.plans import registry
 from starload.plans.dataset import ADDRESS_PARTS, EXTRACT_META, FACT_COLUMNS, SNAPSHOT_KEYS, SOURCE_KEYS, TABLES
-from starload.quality import checks
+from starload.quality import checks, completeness
 from starload.session import materialize, scratch_path
 from starload.sinks.snapshot import read_csv, write_csv
 from starload.sinks.versions import GateFailed, Warehouse
@@ -327,6 +327,20 @@ def land_pages_in_raw(spark: SparkSession, root: str) -> DataFrame:
     return field_account(raw, t.csv_pages, t.field_catalog)
 
 
+def pull_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Tell for every pull whether it arrived whole. Only whole pulls are loaded into the
+    raw layer; the page ranges to fetch again are published beside it."""
+    pages = Tables(spark, root).csv_pages
+    wh = Warehouse(spark, scratch_path(spark, "complete-pulls"))
+    run = wh.new_run()
+    sizes = run.write("page_sizes", completeness.page_sizes(pages))
+    report = run.write("pull_completeness", completeness.pull_completeness(sizes))
+    run.write("pages_to_fetch", completeness.ranges_to_fetch(sizes))
+    run.write("inspection_blobs", page_blobs(pages.join(F.broadcast(report.where("is_complete")), "pull_date", "left_semi")))
+    run.publish()
+    return report
+
+
 def rebuild_star_from_raw(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Rebuild the star from the raw layer, as after losing the published tables,
     and return the fact with its dimension values."""
