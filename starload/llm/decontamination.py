@@ -31,13 +31,16 @@ from starload.llm.textbytes import SpanHasher, text_blocks
 class LeakLimits:
     """A leak is a stretch of ``length`` letters and digits of an item (or the
     whole item, if shorter but of at least ``least``) with at most ``edits`` edits
-    per ``length``. ``block_bytes`` of benchmark text are searched for at a time."""
+    per ``length``. Still shorter items count if they stand in a text whole and
+    unchanged; those under ``shortest`` are too common to name a passage.
+    ``block_bytes`` of benchmark text are searched for at a time."""
 
     length: int = 80
     least: int = 40
+    shortest: int = 20
     edits: int = 4
     q: int = 12
-    block_bytes: int = 32 << 20
+    block_bytes: int = 8 << 20
 
 
 # Letters (A-Z lowered), digits and bytes of other alphabets stay; the rest is skipped.
@@ -74,35 +77,41 @@ class BenchmarkIndex:
         places, hashes = _qgrams(self.text, self.rows, limits.q)
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.places = hashes[order], places[order]
+        sizes = np.diff(self.rows)
+        begins = np.zeros(len(self.text) + 1, np.int64)
+        begins[self.rows[:-1][(sizes >= max(limits.shortest, limits.q)) & (sizes < limits.least)]] = 1
+        # How many of the sorted q-grams before each one begin a short item.
+        self.short = np.concatenate(([0], np.cumsum(begins[self.places])))
         self.seen = np.zeros(1 << 22, bool)
         self.seen[(self.hashes >> np.uint64(42)).astype(np.int64)] = True
 
 
-def banded_edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int:
+def banded_edit_distance(a: np.ndarray, b: np.ndarray, most: int, off: int | None = None) -> int:
     """Edits between ``a`` and ``b``, or ``most + 1`` if there are more.
 
-    Only places at most ``most`` off the diagonal are filled in."""
-    if abs(len(a) - len(b)) > most:
-        return most + 1
+    Only places at most ``off`` (default ``most``) from the diagonal are filled in, so
+    edits that lead further away are not seen."""
+    off, far = min(most, most if off is None else off), most + 1
+    if abs(len(a) - len(b)) > off:
+        return far
     if len(a) == len(b) and np.array_equal(a, b):
         return 0
-    width = 2 * most + 1
-    far = most + 1
-    shifts = np.arange(width) - most
+    width = 2 * off + 1
+    shifts = np.arange(width) - off
     row = np.where(shifts >= 0, shifts, far)
-    padded = np.concatenate((np.zeros(most, np.int64) - 1, b.astype(np.int64), np.zeros(width, np.int64) - 1))
+    padded = np.concatenate((np.zeros(off, np.int64) - 1, b.astype(np.int64), np.zeros(width, np.int64) - 1))
     for i in range(1, len(a) + 1):
         change = row + (padded[i - 1 : i - 1 + width] != a[i - 1])
         drop = np.append(row[1:], far) + 1
         new = np.minimum(change, drop)
         new[(i + shifts < 0) | (i + shifts > len(b))] = far
-        if 0 <= most - i:
-            new[most - i] = i
+        if 0 <= off - i:
+            new[off - i] = i
         new = np.minimum.accumulate(new - shifts) + shifts  # letters put in, from left to right
         row = np.minimum(new, far)
         if row.min() > most:
             return far
-    return int(row[len(b) - len(a) + most])
+    return int(row[len(b) - len(a) + off])
 
 
 def align_stretches(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -137,6 +146,20 @@ def _short_leaks(x: np.ndarray, rows: np.ndarray, index: BenchmarkIndex, size: i
         yield from zip(*(v[good].tolist() for v in (row, item, start, end, edits)))
 
 
+def _whole_items(x: np.ndarray, rows: np.ndarray, index: BenchmarkIndex, places: np.ndarray, left: np.ndarray, count: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+    """(row, item, start, end, 0) of the short items that stand in a text unchanged."""
+    begun = np.flatnonzero(index.short[left + count] > index.short[left])
+    for here, first, n in zip(places[begun].tolist(), left[begun].tolist(), count[begun].tolist()):
+        row = int(np.searchsorted(rows, here, "right")) - 1
+        for at in range(first, first + n):
+            if index.short[at + 1] > index.short[at]:
+                item = int(np.searchsorted(index.rows, index.places[at], "right")) - 1
+                letters = index.text[index.rows[item] : index.rows[item + 1]]
+                end = here + len(letters)
+                if end <= rows[row + 1] and np.array_equal(letters, x[here:end]):
+                    yield row, item, here, end, 0
+
+
 def _regions(x: np.ndarray, rows: np.ndarray, index: BenchmarkIndex, limits: LeakLimits) -> list[tuple[int, int, int, int, int]]:
     """(row, item, start, end, edits) of the leaks in a block of shrunk texts."""
     places, hashes = _qgrams(x, rows, limits.q)
@@ -145,6 +168,7 @@ def _regions(x: np.ndarray, rows: np.ndarray, index: BenchmarkIndex, limits: Lea
     left = np.searchsorted(index.hashes, hashes, "left")
     count = np.searchsorted(index.hashes, hashes, "right") - left
     places, left, count = places[count > 0], left[count > 0], count[count > 0]
+    found = set(_whole_items(x, rows, index, places, left, count))
     needed = lambda n, e: max(1, n + 1 - limits.q * (e + 1))
     scaled = lambda n: limits.edits * n // limits.length
     fewest = min(needed(n, scaled(n)) for n in range(limits.least, limits.length + 1))
@@ -159,12 +183,11 @@ def _regions(x: np.ndarray, rows: np.ndarray, index: BenchmarkIndex, limits: Lea
         dense = np.cumsum(marks[:-1]) > 0
     places, left, count = places[dense], left[dense], count[dense]
     if not len(places):
-        return []
+        return sorted(found)
     there = index.places[np.repeat(left, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)]
     here = np.repeat(places, count)
     item = np.searchsorted(index.rows, there, "right") - 1
     row = np.searchsorted(rows, here, "right") - 1
-    found = set()
     partial: dict[int, list[np.ndarray]] = {}
     width = 2 * (limits.edits + 1)
     for shift in (0, width // 2):  # bands overlap by half
@@ -189,7 +212,7 @@ def _regions(x: np.ndarray, rows: np.ndarray, index: BenchmarkIndex, limits: Lea
                 if j - i < wanted or j - i < limits.least:
                     continue
                 most = scaled(j - i)
-                edits = banded_edit_distance(index.text[i:j], x[s:e], most)
+                edits = banded_edit_distance(index.text[i:j], x[s:e], most, 2 * width)  # all hits lie within one band
                 if edits <= most:
                     found.add((int(row[first]), int(k), s, e, edits))
                     break
@@ -241,8 +264,7 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, limit
     """One row per benchmark passage found: ``doc_id, item_id, start, end, edits``.
 
     ``start`` and ``end`` are byte places in the UTF-8 text; upper case, spaces
-    and signs make no difference. Null texts and items shorter than ``least``
-    letters match nothing. The benchmark may be of any size: it is searched for
+    and signs make no difference. Null texts match nothing. The benchmark may be of any size: it is searched for
     in blocks, and every block meets every document.
     """
     schema = T.StructType([docs.schema["doc_id"], T.StructField("item_id", T.LongType()), *[T.StructField(n, T.LongType()) for n in ("start", "end", "edits")]])

@@ -104,6 +104,26 @@ def letters(seed, n):
     return "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
 
 
+def test_short_items_are_leaks_if_whole_and_unchanged(spark, make):
+    # A made-up short question; the second text has one letter changed, the third only a part.
+    item = "Which river runs through Belmora?"
+    docs = make([f"{prose(1)} which RIVER runs through belmora {prose(2)}", f"{prose(3)} Which river runs through Belmira? {prose(4)}", "Which river runs through"])
+    benchmark = spark.createDataFrame([(1, item), (2, "Yes, they do"), (3, prose(9))], "item_id long, text string")
+    found = find_leaks(spark, docs.unionAll(make(["Yes, they do"], 3)), benchmark).collect()
+    assert [(r.doc_id, r.item_id, r.edits) for r in found] == [(0, 1, 0)]
+    assert docs.where("doc_id = 0").first().text[found[0].start : found[0].end] == "which RIVER runs through belmora"
+
+
+def test_long_leaks_take_time_in_proportion(spark, make):
+    item = prose(1, 40_000)
+    changed = edited(item, 200)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    start = time.monotonic()
+    found = find_leaks(spark, make([changed]), benchmark).collect()
+    assert found and {r.item_id for r in found} == {1}
+    assert time.monotonic() - start < 60
+
+
 def test_a_passage_with_a_rewritten_middle_is_a_leak(spark, make):
     start, end = letters(1, 100), letters(2, 100)
     benchmark = spark.createDataFrame([(1, start + letters(3, 20) + end)], "item_id long, text string")
