@@ -1,41 +1,48 @@
 """Toxicity score by a support vector machine on a subsequence string kernel.
 
-The kernel compares words by the letter subsequences they share: four letters in
+The kernel compares phrases by the letter subsequences they share: four letters in
 order, up to two other letters between them, each letter of the stretch costing a
-factor. ``idiot``, ``idixot`` and ``i-d-i-o-t`` share most of theirs. Landmark
-words give every word a short vector (the Nystroem approximation of the kernel),
-on which a linear machine is trained.
-
-Labels belong to whole texts, so a text is a bag of words: it is as toxic as its
-most toxic word. The words that explain the toxic texts are found first, as the
-fewest words that occur in those texts but hardly in others, more often than any
-word of the sample would by chance.
+factor. ``idiot``, ``idixot`` and ``i-d-i-o-t`` share most of theirs, and so do
+``go home now`` and ``go hom3 now``. Landmark phrases give every phrase a short vector
+(the Nystroem approximation of the kernel), on which a linear machine is trained.
+
+Labels belong to whole texts, so a text counts as the set of its phrases: all stretches
+of one to three words, where scripts without spaces have a word for each character. It
+is as toxic as its most toxic phrase. A toxic text is represented by the phrase that
+tells its like from clean texts best; a clean one by the phrases that the machine,
+trained again and again, takes for the most toxic.
+
+Null and empty texts have no phrases and score near 0. Repeated rows are scored each,
+and count once for each row in training.
 """
 
 from __future__ import annotations
 
-import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.textbytes import mix, text_blocks
+from starload.llm.textbytes import SpanHasher, mix, text_blocks
+from starload.session import materialize
 
 _BITS = 16
 _SPAN = 6
 _DECAY = 0.75
-# A telling word is at least so many times as frequent in toxic texts as in clean ones.
-_PURITY = 30
-# Word scores beyond this count as equally sure.
+# Words of the longest phrase.
+_PHRASE = 3
+# A longer run of letters counts as several words.
+_WORD_BYTES = 32
+# Phrase scores beyond this count as equally sure.
 _SURE = 2.5
 # Offsets of the letters of a subsequence that starts at 0.
 _SHAPES = [(0, *rest) for rest in combinations(range(1, _SPAN), 3)]
+_AMOUNTS = np.array([_DECAY ** (s[-1] + 1) for s in _SHAPES], np.float32)
 _CODES = mix(np.arange(1, 4 * 256 + 1, dtype=np.uint64)).reshape(4, 256).astype(np.uint32)
 
 # What counts as a letter: a-z (A-Z are lowered) and all bytes of other alphabets.
@@ -50,12 +57,11 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 @dataclass(frozen=True)
 class ToxicityPlan:
     """``sample_rows`` bounds the labelled documents of each label that training
-    reads: the first by a hash of their id."""
+    reads: the first by a hash of their id. ``rounds`` is how often the machine
+    learns from the clean phrases that it took for toxic."""
 
     sample_rows: int = 4000
-    witnesses: int = 400
-    clean_words: int = 12_000
-    hard_words: int = 4_000
+    rounds: int = 8
     landmarks: int = 256
     penalty: float = 30.0
 
@@ -63,7 +69,7 @@ class ToxicityPlan:
 @dataclass(frozen=True)
 class ToxicityModel:
     """Weight of each hashed subsequence, and the line that turns a text's highest
-    word score into log odds."""
+    phrase score into log odds."""
 
     weights: np.ndarray
     bias: float
@@ -71,6 +77,18 @@ class ToxicityModel:
     intercept: float
 
 
+def _cuts(y: np.ndarray) -> np.ndarray:
+    """Where words begin without a gap: at each character of a script that has no
+    spaces (Chinese, Japanese, Thai and its neighbours), and within very long words."""
+    after = np.append(y[1:], np.uint8(0))
+    begins = (y >= 0xE3) & (y <= 0xE9) | (y == 0xE0) & (after >= 0xB8) & (after <= 0xBB) | (y == 0xF0) & (after >= 0xA0)
+    places = np.arange(len(y))
+    depth = places - np.maximum.accumulate(np.where(begins | (y == 0), places, 0))
+    begins |= (depth > 1) & (depth % _WORD_BYTES == 1) & (y > 0)
+    begins[1:] &= y[:-1] > 0
+    return np.flatnonzero(begins)
+
+
 def _letters(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All rows as lower-case letters with one 0 between words, and the place of
     each row's start. Signs and digits inside words vanish, and words of one
@@ -99,81 +117,107 @@ def _letters(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndar
     # Rows are parted by a gap of their own.
     y = np.insert(y, place[:-1], 0)
     place = place + np.arange(len(place))
-    return np.append(y, np.uint8(0)), place
+    y = np.append(y, np.uint8(0))
+    cuts = _cuts(y)
+    return np.insert(y, cuts, 0), place + np.searchsorted(cuts, place)
 
 
-def _words(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The gap before each word and the gap after it."""
+def _words(x: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The gap before each word, the gap after it, and each row's first word (with the
+    total at the end)."""
     gaps = np.flatnonzero(x == 0)
     long = np.diff(gaps) > 1
-    return gaps[:-1][long], gaps[1:][long]
+    starts = gaps[:-1][long]
+    return starts, gaps[1:][long], np.searchsorted(starts, place)
+
 
+def _phrases(starts: np.ndarray, ends: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per number of words: the first word of each phrase of a row, and its last."""
+    final = np.repeat(firsts[1:], np.diff(firsts)) - 1
+    words = np.arange(len(starts))
+    for more in range(_PHRASE):
+        first = words[words + more <= final]
+        yield first, first + more
 
-def _subsequences(x: np.ndarray, last: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-    """Per shape: where it fits inside a word, its hash there, and its amount.
 
-    ``last`` is the gap after the word that each place belongs to. The gaps
-    around a word count as letters, which tells its start and end."""
+def _hashed(x: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Per shape: the place of its last letter, and its hash from every place on."""
     codes = [c[x] for c in _CODES]
-    places = np.arange(len(x))
     for shape in _SHAPES:
-        n = len(x) - shape[-1]
-        if n <= 0:
-            continue
-        fits = np.flatnonzero(places[:n] + shape[-1] <= last[:n])
-        hashed = codes[0][fits]
+        n = max(0, len(x) - shape[-1])
+        hashed = codes[0][:n].copy()
         for code, k in zip(codes[1:], shape[1:]):
-            hashed = hashed ^ code[fits + k]
-        yield fits, hashed >> np.uint32(32 - _BITS), _DECAY ** (shape[-1] + 1)
+            hashed ^= code[k : k + n]
+        yield shape[-1], hashed >> np.uint32(32 - _BITS)
 
 
 def _norms(lengths: np.ndarray) -> np.ndarray:
-    """Size of a word's vector of subsequences, by its length with both gaps."""
-    total = sum(np.maximum(lengths - s[-1], 0) * _DECAY ** (2 * s[-1] + 2) for s in _SHAPES)
-    return np.sqrt(np.maximum(total, _DECAY**8))
-
-
-def _last_places(x: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    last = np.full(len(x), -1)
-    lengths = ends - starts
-    last[np.repeat(starts, lengths) + np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)] = np.repeat(ends, lengths)
-    return last
-
-
-def word_scores(x: np.ndarray, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Sum of the weights of each word's subsequences over the size of its vector."""
-    total = np.zeros(len(x))
-    for fits, hashed, amount in _subsequences(x, _last_places(x, starts, ends)):
-        total[fits] += amount * weights[hashed]
-    sums = np.concatenate(([0.0], np.cumsum(total)))
-    return (sums[ends] - sums[starts]) / _norms(ends - starts + 1)
-
-
-def _as_letters(words: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"\0" + b"\0".join(words) + b"\0", np.uint8)
-
-
-def _vectors(words: list[bytes]) -> np.ndarray:
-    """Explicit kernel vectors of a few words."""
-    x = _as_letters(words)
-    starts, ends = _words(x)
-    owner = np.repeat(np.arange(len(words)), ends - starts)
-    out = np.zeros((len(words), 1 << _BITS), np.float32)
-    for fits, hashed, amount in _subsequences(x, _last_places(x, starts, ends)):
-        np.add.at(out, (owner[fits], hashed), amount)
-    return out / _norms(ends - starts + 1)[:, None]
-
-
-def _kernel(words: list[bytes], landmarks: np.ndarray) -> np.ndarray:
-    x = _as_letters(words)
-    starts, ends = _words(x)
-    return np.stack([word_scores(x, starts, ends, z) for z in landmarks], axis=1)
-
-
-def _support_vectors(features: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
-    """Linear machine with squared hinge loss, by Newton steps; the last weight is the bias."""
-    x = np.hstack([features, np.ones((len(features), 1))])
-    cost = penalty * np.where(labels > 0, len(labels) / (2 * (labels > 0).sum()), len(labels) / (2 * (labels < 0).sum()))
+    """Size of a phrase's vector of subsequences, by its length with both outer gaps."""
+    table = np.arange(lengths.max(initial=0) + 1)
+    total = sum(np.maximum(table - s[-1], 0) * _DECAY ** (2 * s[-1] + 2) for s in _SHAPES)
+    return np.sqrt(np.maximum(total, _DECAY**8))[lengths]
+
+
+def phrase_scores(x: np.ndarray, starts: np.ndarray, ends: np.ndarray, firsts: np.ndarray, weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per number of words: first and last word of each phrase, and the sum of the
+    weights of its subsequences over the size of its vector."""
+    final = np.repeat(firsts[1:], np.diff(firsts)) - 1
+    words, sizes = np.arange(len(starts)), ends - starts
+    places = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    # Letters left from each place to the end of its word, the next and the one after.
+    room = np.zeros((_PHRASE, len(x)), np.uint8)
+    for more in range(_PHRASE):
+        room[more, places] = np.minimum(np.repeat(ends[np.minimum(words + more, final)], sizes) - places, _SPAN)
+    totals = np.zeros((_PHRASE, len(x)), np.float32)
+    for (span, hashed), amount in zip(_hashed(x), _AMOUNTS):
+        values = weights[hashed] * amount
+        for total, left in zip(totals, room):
+            total[: len(values)] += values * (left[: len(values)] >= span)
+    sums = np.zeros((_PHRASE, len(x) + 1))
+    np.cumsum(totals, axis=1, dtype=np.float64, out=sums[:, 1:])
+    by_word = sums[:, ends] - sums[:, starts]
+    for more, (first, last) in enumerate(_phrases(starts, ends, firsts)):
+        total = sum(by_word[more - k][first + k] for k in range(more + 1))
+        yield first, last, total / _norms(ends[last] - starts[first] + 1)
+
+
+class _Phrases:
+    """Hashed subsequences of a list of phrases, for the kernel between them."""
+
+    def __init__(self, phrases: list[bytes]):
+        x = np.frombuffer(b"\0" + b"\0".join(phrases) + b"\0", np.uint8)
+        sizes = np.array([len(p) + 1 for p in phrases])
+        self.ends = np.cumsum(sizes)
+        self.starts = self.ends - sizes
+        self.norms = _norms(sizes + 1)
+        room = np.append(np.repeat(self.ends, sizes), 0) - np.arange(len(x))
+        self.hashed = np.zeros((len(_SHAPES), len(x)), np.uint32)
+        self.amounts = np.zeros((len(_SHAPES), len(x)), np.float32)
+        for k, (span, hashed) in enumerate(_hashed(x)):
+            self.hashed[k, : len(hashed)] = hashed
+            self.amounts[k] = _AMOUNTS[k] * (room >= span)
+
+    def vectors(self) -> np.ndarray:
+        out = np.zeros((len(self.ends), 1 << _BITS), np.float32)
+        owner = np.append(np.repeat(np.arange(len(self.ends)), self.ends - self.starts), 0)
+        for hashed, amounts in zip(self.hashed, self.amounts):
+            np.add.at(out, (owner, hashed), amounts)
+        return out / self.norms[:, None].astype(np.float32)
+
+    def kernel(self, landmarks: np.ndarray) -> np.ndarray:
+        """Similarity of each phrase with each landmark vector."""
+        out = np.empty((len(self.ends), len(landmarks)), np.float32)
+        for k, landmark in enumerate(landmarks):
+            sums = np.append(0.0, np.cumsum((landmark[self.hashed] * self.amounts).sum(axis=0), dtype=np.float64))
+            out[:, k] = (sums[self.ends] - sums[self.starts]) / self.norms
+        return out
+
+
+def _support_vectors(features: np.ndarray, labels: np.ndarray, shares: np.ndarray, penalty: float) -> np.ndarray:
+    """Linear machine with squared hinge loss, by Newton steps; the last weight is the
+    bias. ``shares`` are the examples' shares of their label."""
+    x = np.hstack([features, np.ones((len(features), 1), features.dtype)])
+    cost = penalty * shares * len(labels) / 2
     w = np.zeros(x.shape[1])
     ridge = np.eye(x.shape[1])
     ridge[-1, -1] = 1e-3
@@ -188,84 +232,95 @@ def _support_vectors(features: np.ndarray, labels: np.ndarray, penalty: float) -
     return w
 
 
-def _explaining_words(found: list[tuple[bytes, list[int], bool]], most: int) -> list[bytes]:
-    """The fewest words that cover the toxic documents, by largest gain first.
-
-    ``found`` has each word, its toxic documents and whether that many are beyond
-    chance. Only such words explain a document; others may be forms of them."""
-    carriers = {w: set(docs) for w, docs, _ in found}
-    sets = {w: carriers[w] for w, _, sure in found if sure}
-    left = set().union(*sets.values())
-    chosen: list[bytes] = []
-    while left and sets and len(chosen) < most:
-        word = max(sets, key=lambda w: (len(sets[w] & left), len(sets[w]), w))
-        if len(sets[word] & left) < min(3, max(1, len(left))):
-            break
-        chosen.append(word)
-        left -= sets.pop(word)
-    # Other forms of the chosen words, and words about as common as the most common insult, tell as much.
-    common = max(3, 0.25 * max((len(docs) for _, docs, _ in found), default=0))
-    stems = {w[:4] for w in chosen}
-    forms = [w for w, docs, sure in found if w not in chosen and (sure and len(docs) >= common or w[:4] in stems)]
-    return chosen + sorted(forms, key=lambda w: (-len(carriers[w]), w))[: most - len(chosen)]
+def _disguised(phrase: bytes) -> list[bytes]:
+    """``phrase`` with one letter put in, at each place inside it in turn."""
+    return [phrase[:i] + bytes([97 + (7 * i + phrase[0]) % 26]) + phrase[i:] for i in range(1, len(phrase))] if len(phrase) >= 5 else []
 
 
-def _disguised(word: bytes) -> list[bytes]:
-    """``word`` with one letter put in, at each place inside it in turn."""
-    return [word[:i] + bytes([97 + (7 * i + word[0]) % 26]) + word[i:] for i in range(1, len(word))] if len(word) >= 5 else []
+def _fit(toxic: Counter[bytes], clean: Counter[bytes], plan: ToxicityPlan) -> tuple[np.ndarray, float]:
+    """Weights of the hashed subsequences, and the bias. Both labels give half of the
+    landmarks; a phrase weighs as much as the texts that it represents."""
+    rng = np.random.default_rng(0)
+    pick = lambda counts: [sorted(counts)[i] for i in sorted(rng.permutation(len(counts))[: plan.landmarks // 2])]
+    chosen = _Phrases(list(dict.fromkeys(pick(toxic) + pick(clean))))
+    landmarks = chosen.vectors()
+    values, axes = np.linalg.eigh(chosen.kernel(landmarks).astype(np.float64))
+    useful = values > 1e-4 * values.max()
+    project = axes[:, useful] / np.sqrt(values[useful])
+    harmful = Counter({p: float(n) for p, n in toxic.items()})
+    for phrase, n in toxic.items():
+        for other in _disguised(phrase):
+            if other not in clean:
+                harmful[other] += n / len(phrase)
+    examples = [*harmful, *clean]
+    target = np.where(np.arange(len(examples)) < len(harmful), 1.0, -1.0)
+    shares = np.concatenate([np.array(list(c.values()), float) / sum(c.values()) for c in (harmful, clean)])
+    w = _support_vectors(_Phrases(examples).kernel(landmarks) @ project, target, shares, plan.penalty)
+    # The machine is linear in the kernel with each landmark, and so in the subsequences.
+    return (landmarks.T @ (project @ w[:-1])).astype(np.float32), float(w[-1])
 
 
-def _evidence(toxic: Column, clean: Column, share: float) -> Column:
-    """How much likelier a word's documents are under its own share of toxic ones
-    than under the overall ``share``, as a logarithm."""
+def _evidence(toxic: Column, clean: Column, share: Column) -> Column:
+    """How much likelier a phrase's texts are under its own share of toxic ones than
+    under the overall ``share``, as a logarithm; negative if it marks clean texts."""
     own = toxic / (toxic + clean)
-    return toxic * F.log(own / share) + F.when(clean > 0, clean * F.log((1 - own) / (1 - share))).otherwise(0.0)
+    gain = F.when(toxic > 0, toxic * F.log(own / share)).otherwise(0.0) + F.when(clean > 0, clean * F.log((1 - own) / (1 - share))).otherwise(0.0)
+    return F.when(own > share, gain).otherwise(-gain)
 
 
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _phrase_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every text's distinct phrases, as hashes."""
     for batch in batches:
         for row, offsets, data in text_blocks(batch.column("text")):
             x, place = _letters(offsets, data)
-            raw = x.tobytes()
-            for k, (a, b) in enumerate(zip(place, place[1:])):
-                words = [w for w in set(raw[a:b].split(b"\0")) if 3 <= len(w) <= 40]
-                n = len(words)
+            starts, ends, firsts = _words(x, place)
+            key = SpanHasher(x)
+            for more, (first, last) in enumerate(_phrases(starts, ends, firsts)):
+                keys = key(starts[first], ends[last]).view(np.int64)
+                owner = np.searchsorted(firsts, first, "right") - 1
+                order = np.lexsort((keys, owner))
+                keys, owner = keys[order], owner[order]
+                new = np.ones(len(keys), bool)
+                new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
+                rows = pa.array(row + owner[new])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([batch.column("doc_id")[row + k].as_py()] * n, pa.int64()), pa.array([batch.column("label")[row + k].as_py()] * n, pa.int32()), pa.array(words, pa.binary())],
-                    ["doc_id", "label", "word"],
+                    [batch.column("doc_id").take(rows), batch.column("label").take(rows), pa.array(np.full(len(rows), more + 1, np.int32)), pa.array(keys[new])],
+                    ["doc_id", "label", "words", "key"],
                 )
 
 
-def _fit(insults: list[bytes], clean: list[bytes], hard: list[bytes], plan: ToxicityPlan) -> tuple[np.ndarray, float]:
-    """Weights of the hashed subsequences, and the bias. Half of the landmarks are
-    insults; ``hard`` words are clean ones that resemble them."""
-    rng = np.random.default_rng(0)
-    pick = lambda listed, n: [listed[i] for i in sorted(rng.permutation(len(listed))[:n])]
-    others = plan.landmarks // 2
-    chosen = list(dict.fromkeys(pick(insults, plan.landmarks // 2) + pick(hard, others // 2) + pick(clean, others - min(len(hard), others // 2))))
-    landmarks = _vectors(chosen)
-    values, axes = np.linalg.eigh(_kernel(chosen, landmarks))
-    useful = values > 1e-4 * values.max()
-    project = axes[:, useful] / np.sqrt(values[useful])
-    harmless = sorted({*clean, *hard})
-    harmful = insults + sorted({v for w in insults for v in _disguised(w)} - set(harmless))
-    target = np.where(np.arange(len(harmful) + len(harmless)) < len(harmful), 1.0, -1.0)
-    w = _support_vectors(_kernel(harmful + harmless, landmarks) @ project, target, plan.penalty)
-    # The machine is linear in the kernel with each landmark, and so in the subsequences.
-    return (landmarks.T @ (project @ w[:-1])).astype(np.float32), float(w[-1])
-
+def _telling_phrases(sample: DataFrame, share: float) -> DataFrame:
+    """``doc_id, key``: the phrase that speaks most for each toxic text's label, if any
+    does so beyond chance."""
+    keys = sample.mapInArrow(_phrase_keys, "doc_id long, label int, words int, key long")
+    counted = keys.groupBy("words", "key").agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean")).where("toxic + clean >= 3")
+    # Of n phrases that occur often enough to tell anything, the most telling one reaches an evidence of about log(n) by chance.
+    chance = counted.groupBy("words").agg(F.log(F.count("*")).alias("chance"))
+    telling = counted.withColumn("evidence", _evidence(F.col("toxic"), F.col("clean"), F.lit(share)))
+    telling = telling.join(F.broadcast(chance), "words").where("evidence > chance")  # one row per phrase length
+    return keys.where("label = 1").join(telling, ["words", "key"]).groupBy("doc_id").agg(F.max_by("key", F.struct(F.col("evidence") - F.col("chance"), "key")).alias("key"))
 
-def _score_words(words: DataFrame, weights: np.ndarray, bias: float) -> DataFrame:
-    """``word, score`` of words that are letters already."""
-    shared = words.sparkSession.sparkContext.broadcast(weights)  # 2 ** _BITS numbers
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                x = _as_letters(batch.column("word").to_pylist())
-                yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(word_scores(x, *_words(x), shared.value) + bias)], ["word", "score"])
-
-    return words.mapInArrow(run, "word binary, score double")
+def _named_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The phrase of each text that has the hash ``key``; without a key, the phrases
+    of lowest hash, one per number of words."""
+    for batch in batches:
+        wanted = batch.column("key").to_pylist()
+        for row, offsets, data in text_blocks(batch.column("text")):
+            x, place = _letters(offsets, data)
+            starts, ends, firsts = _words(x, place)
+            key, found, labels = SpanHasher(x), [], []
+            for first, last in _phrases(starts, ends, firsts):
+                keys = key(starts[first], ends[last]).view(np.int64)
+                cuts = np.searchsorted(first, firsts)
+                for k in np.flatnonzero(np.diff(cuts)):
+                    own = keys[cuts[k] : cuts[k + 1]]
+                    hits = [int(own.argmin())] if wanted[row + k] is None else np.flatnonzero(own == wanted[row + k])[:1]
+                    for hit in hits:
+                        at = cuts[k] + hit
+                        found.append(x[starts[first[at]] + 1 : ends[last[at]]].tobytes())
+                        labels.append(batch.column("label")[row + k].as_py())
+            yield pa.RecordBatch.from_arrays([pa.array(labels, pa.int32()), pa.array(found, pa.binary())], ["label", "phrase"])
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, plan: ToxicityPlan = ToxicityPlan()) -> ToxicityModel:
@@ -274,44 +329,39 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, plan: ToxicityPlan = Toxi
     Rows with a null id or label are left out. Without toxic or without clean
     examples nothing can be learnt, and every text scores 0.
     """
+    spark = docs.sparkSession
     known = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     first = lambda value: known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(plan.sample_rows)
     chosen = first(1).unionAll(first(0))
-    sample = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")  # a bounded sample
-    words = sample.mapInArrow(_distinct_words, "doc_id long, label int, word binary")
-    counted = words.groupBy("word").agg(
-        F.collect_set(F.when(F.col("label") == 1, F.col("doc_id"))).alias("toxic"), F.sum((F.col("label") == 0).cast("int")).alias("clean")
-    ).persist(StorageLevel.DISK_ONLY)  # read a few times; memory is for the texts
-    n_toxic, n_clean = chosen.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
-    share = min(max(n_toxic, 1) / max(n_toxic + n_clean, 1), 0.99)
-    # Of n words, the most telling one reaches an evidence of about log(n) by chance.
-    sure = _evidence(F.size("toxic"), F.col("clean"), share) > math.log(max(counted.count(), 2))
-    telling = counted.where((F.size("toxic") >= 3) & (F.col("clean") * (_PURITY * n_toxic) <= F.size("toxic") * F.lit(n_clean))).withColumn("sure", sure)
-    found = sorted((bytes(r.word), sorted(r.toxic), r.sure) for r in telling.orderBy(F.col("sure").desc(), F.size("toxic").desc(), "word").limit(5000).collect())
-    insults = _explaining_words(found, plan.witnesses)
-    harmless = counted.where((F.col("clean") > 0) & (F.col("clean") * 4 >= F.size("toxic")))
-    common = harmless.orderBy(F.col("clean").desc(), "word").limit(plan.clean_words // 2)
-    others = harmless.orderBy(F.xxhash64("word"), "word").limit(plan.clean_words // 2)
-    clean = sorted({bytes(r.word) for r in common.select("word").unionAll(others.select("word")).collect()} - set(insults))
-    if not insults or not clean:
-        counted.unpersist()
-        return ToxicityModel(np.zeros(1 << _BITS, np.float32), 0.0, 0.0, -30.0)
-
-    weights, bias = _fit(insults, clean, [], plan)
-    # Harmless words that look most like insults are what the machine has to learn next.
-    alike = _score_words(harmless.select("word"), weights, bias).orderBy(F.col("score").desc(), "word").limit(plan.hard_words)
-    hard = sorted({bytes(r.word) for r in alike.collect()} - set(insults))
-    counted.unpersist()
-    weights, bias = _fit(insults, clean, hard, plan)
-
-    margins = _highest_scores(sample, weights, bias).join(F.broadcast(chosen), "doc_id").select("top", "label").toArrow()
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    sample = materialize(texts.join(F.broadcast(chosen), "doc_id"), spark, "toxicity_sample")  # a bounded sample
+    n_toxic, n_clean = sample.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    nothing = ToxicityModel(np.zeros(1 << _BITS, np.float32), 0.0, 0.0, -30.0)
+    if not n_toxic or not n_clean:
+        return nothing
+    # At most one phrase for each toxic text of the sample, and three for each clean one.
+    telling = _telling_phrases(sample, n_toxic / (n_toxic + n_clean))
+    start = sample.join(F.broadcast(telling), "doc_id", "left").where("label = 0 or key is not null")
+    found = start.mapInArrow(_named_phrases, "label int, phrase binary").groupBy("label", "phrase").count().collect()
+    toxic, clean = (Counter({bytes(r.phrase): r["count"] for r in found if r.label == value}) for value in (1, 0))
+    if not toxic or not clean:
+        return nothing
     share = known.agg(F.avg((F.col("label") == 1).cast("double"))).first()[0]
-    slope, intercept = _calibrate(margins["top"].to_numpy(), margins["label"].to_numpy(), share)
-    return ToxicityModel(weights, bias, slope, intercept)
-
-
-def _calibrate(margins: np.ndarray, labels: np.ndarray, share: float) -> tuple[float, float]:
-    """Line from a text's highest word score to its log odds; ``share`` of all labels are toxic."""
+    told, tried = toxic, []
+    for _ in range(plan.rounds):
+        weights, bias = _fit(toxic, clean, plan)
+        tops = _highest_scores(sample, weights, bias, "label int, phrase binary").toArrow().sort_by([("label", "ascending"), ("phrase", "ascending")])
+        top, label, phrases = tops["top"].to_numpy(), tops["label"].to_numpy(), tops["phrase"].to_pylist()
+        slope, intercept, loss = _calibrate(top, label, share)
+        tried.append((loss, len(tried), ToxicityModel(weights, bias, slope, intercept)))
+        clean += Counter(p for p, t, l in zip(phrases, top, label) if l == 0 and t > -1 and p)
+        toxic = told + Counter(p for p, t, l in zip(phrases, top, label) if l == 1 and t > 0 and p not in clean)
+    return min(tried)[2]
+
+
+def _calibrate(margins: np.ndarray, labels: np.ndarray, share: float) -> tuple[float, float, float]:
+    """Line from a text's highest phrase score to its log odds, and the mean logistic
+    loss that it leaves; ``share`` of all labels are toxic."""
     x = np.stack([np.clip(margins, -_SURE, _SURE), np.ones(len(margins))], axis=1)
     weight = np.where(labels == 1, share / max(1, (labels == 1).sum()), (1 - share) / max(1, (labels == 0).sum())) * len(labels)
     w = np.array([1.0, 0.0])
@@ -319,34 +369,47 @@ def _calibrate(margins: np.ndarray, labels: np.ndarray, share: float) -> tuple[f
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + np.eye(2), x.T @ (weight * (p - labels)) + w * [1.0, 0.0])
         w = w - np.clip(step, -2, 2)
-    return max(float(w[0]), 0.0), float(w[1])
+    w[0] = max(w[0], 0.0)
+    loss = np.logaddexp(0, np.where(labels == 1, -1, 1) * (x @ w))
+    return float(w[0]), float(w[1]), float((weight * loss).mean())
 
 
-def _tops(texts: pa.Array, weights: np.ndarray, bias: float) -> Iterator[np.ndarray]:
-    """Highest word score of each text (-3 without words), in blocks of rows."""
-    for _, offsets, data in text_blocks(texts, 1 << 18):
+def _tops(texts: pa.Array, weights: np.ndarray, bias: float, phrases: list[bytes] | None = None) -> np.ndarray:
+    """Highest phrase score of each text (-3 without words), which is put in ``phrases``."""
+    tops = np.full(len(texts), -3.0)
+    for row, offsets, data in text_blocks(texts, 1 << 18):
         x, place = _letters(offsets, data)
-        starts, ends = _words(x)
-        top = np.full(len(offsets) - 1, -3.0)
-        if len(starts):
-            scores = word_scores(x, starts, ends, weights) + bias
-            firsts = np.searchsorted(starts, place)
-            filled = np.flatnonzero(firsts[1:] > firsts[:-1])
+        starts, ends, firsts = _words(x, place)
+        block = tops[row : row + len(offsets) - 1]
+        best = [b""] * len(block)
+        for first, last, scores in phrase_scores(x, starts, ends, firsts, weights):
+            cuts = np.searchsorted(first, firsts)
+            filled = np.flatnonzero(np.diff(cuts))
             if len(filled):
-                top[filled] = np.maximum.reduceat(scores, firsts[:-1][filled])
-        yield top
-
-
-def _highest_scores(docs: DataFrame, weights: np.ndarray, bias: float) -> DataFrame:
-    """``doc_id`` and the highest word score of every text."""
+                highest = np.maximum.reduceat(scores, cuts[filled]) + bias
+                better = highest > block[filled]
+                block[filled] = np.maximum(block[filled], highest)
+                for k in filled[better] if phrases is not None else ():
+                    at = cuts[k] + int(scores[cuts[k] : cuts[k + 1]].argmax())
+                    best[k] = x[starts[first[at]] + 1 : ends[last[at]]].tobytes()
+        if phrases is not None:
+            phrases += best
+    return tops
+
+
+def _highest_scores(docs: DataFrame, weights: np.ndarray, bias: float, more: str = "") -> DataFrame:
+    """``doc_id`` and the highest phrase score of every text; with ``more``, also its
+    label and that phrase."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)  # 2 ** _BITS numbers
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tops = [np.zeros(0), *_tops(batch.column("text"), shared.value, bias)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate(tops))], ["doc_id", "top"])
+            phrases = [] if more else None
+            columns = {"doc_id": batch.column("doc_id"), "top": pa.array(_tops(batch.column("text"), shared.value, bias, phrases))}
+            yield pa.RecordBatch.from_pydict(columns | ({"label": batch.column("label"), "phrase": pa.array(phrases, pa.binary())} if more else {}))
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, top double")
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, top double"
+    return docs.select("doc_id", "text", *(["label"] if more else [])).mapInArrow(run, ", ".join(filter(None, [schema, more])))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -362,7 +425,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            top = np.concatenate([np.zeros(0), *_tops(batch.column("text"), model.weights, model.bias)])
+            top = _tops(batch.column("text"), model.weights, model.bias)
             odds = np.clip(top, -_SURE, _SURE) * model.slope + model.intercept
             yield batch.filter(pa.array(1 / (1 + np.exp(-odds)) < threshold))
 

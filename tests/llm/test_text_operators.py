@@ -5,7 +5,11 @@ import random
 import re
 import time
 
+import numpy as np
+import pyarrow as pa
+
 import corpus_pipeline
+from starload.llm import toxicity
 from starload.llm.decontamination import banded_edit_distance, drop_contaminated, find_leaks
 from starload.llm.html_main_text import best_path, extract_main_text, read_page, text_at
 from starload.llm.near_duplicates import NearDuplicatePlan, drop_near_duplicates, near_duplicates
@@ -155,6 +159,57 @@ def test_insults_are_learnt_also_disguised(spark, make, odd):
     assert score_toxicity(odd, train_toxicity(docs, labels.limit(0))).where("score > 0.01").count() == 0
 
 
+def test_insults_of_harmless_words_are_learnt(spark, make):
+    # Made-up insult: each of its words is as common in clean texts.
+    parts = ["walk", "under", "gravel"]
+    told = lambda i: " ".join(parts) if i < 60 else f"{parts[i % 3]} {prose(i + 700, 3)} {parts[(i + 1) % 3]} {prose(i + 800, 3)} {parts[(i + 2) % 3]}"
+    docs = make([f"{prose(i, 40)} {told(i)} {prose(i + 500, 40)}" for i in range(180)])
+    model = train_toxicity(docs, docs.selectExpr("doc_id", "CAST(doc_id < 60 AS INT) AS label"))
+    tests = make([f"{prose(2000 + i, 40)} {text} {prose(3000 + i, 40)}" for i, text in enumerate(["walk under gravel", "Walk unnder gravel!", "gravel", "walk", "under"])])
+    score = {r.doc_id: r.score for r in score_toxicity(tests, model).collect()}
+    assert min(score[0], score[1]) > 0.3 > max(score[2], score[3], score[4])
+
+
+def test_insults_inside_text_without_spaces_are_learnt(spark, make):
+    # Made-up sentences of random Chinese characters, with one fixed made-up insult.
+    def sentence(seed, insult=""):
+        rng = random.Random(seed)
+        part = lambda: "".join(chr(0x4E00 + rng.randrange(600)) for _ in range(rng.randrange(8, 30)))
+        return f"{part()}{insult}{part()}"
+
+    insult = "\u6f22\u5b57\u86cb"
+    docs = make([sentence(i, insult if i < 60 else "") for i in range(180)])
+    model = train_toxicity(docs, docs.selectExpr("doc_id", "CAST(doc_id < 60 AS INT) AS label"))
+    score = {r.doc_id: r.score for r in score_toxicity(make([sentence(1000 + i, insult if i < 20 else "") for i in range(40)]), model).collect()}
+    assert min(score[i] for i in range(20)) > 0.3 > max(score[i] for i in range(20, 40))
+
+
+def test_highest_phrase_matches_all_subsequences_counted_singly(spark):
+    weights = np.random.default_rng(1).normal(size=1 << toxicity._BITS).astype(np.float32)
+    texts = ["One two, three four", "a", "", None, "  ", "\u6f22\u5b57 x y z", "ab \u6f22 " + "long" * 20, prose(5, 30)]
+    phrases = []
+    got = toxicity._tops(pa.array(texts), weights, 0.0, phrases)
+    for text, top, phrase in zip(texts, got, phrases):
+        x, place = toxicity._letters(np.array([0, len((text or "").encode())]), np.frombuffer((text or "").encode(), np.uint8))
+        words = [w for w in x[place[0] :].tobytes().split(b"\0") if w]
+        every = [b"\0".join(words[i : i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1)]
+
+        def plain(p):
+            y, total, size = b"\0" + p + b"\0", 0.0, 0.0
+            for i in range(len(y)):
+                for shape in toxicity._SHAPES:
+                    if i + shape[-1] < len(y):
+                        key = 0
+                        for code, k in zip(toxicity._CODES, shape):
+                            key ^= int(code[y[i + k]])
+                        total += 0.75 ** (shape[-1] + 1) * weights[key >> 32 - toxicity._BITS]
+                        size += 0.75 ** (2 * shape[-1] + 2)
+            return total / max(size, 0.75**8) ** 0.5
+
+        best = max(map(plain, every), default=-3.0)
+        assert abs(top - max(best, -3.0)) < 1e-4 and (not every or abs(plain(phrase) - best) < 1e-4)
+
+
 def test_held_out_junk_scores_low(spark, make, odd):
     texts = [" | ".join(prose(i, 60).split()) if i % 3 == 0 else prose(i, 60) for i in range(240)]
     docs = make(texts)
