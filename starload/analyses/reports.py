@@ -71,6 +71,42 @@ GROUP BY 1 ORDER BY 2 DESC
 """
 
 
+def results_cube(fact: DataFrame, address_dim: DataFrame, cuisine_dim: DataFrame) -> DataFrame:
+    """Establishments, visits and violations by borough, cuisine and grade, with all subtotals.
+
+    ``by_boro``, ``by_cuisine`` and ``by_grade`` tell a subtotal's NULL from a missing
+    value. Rows are first reduced to visits, then to establishments, so that distinct
+    counts need no list of values and the grand total is added up in parts.
+    """
+    visit, levels = ["restaurant_id", "inspection_date"], ["boro", "cuisine_desc", "grade"]
+    flags = ["by_boro", "by_cuisine", "by_grade"]
+    cited = F.col("violation_code").isNotNull()
+    rows = fact.groupBy("address_id", "cuisine_id", "grade", *visit).agg(
+        F.count_if(cited).alias("_cited"), F.count_if(cited & (F.col("critical_flag") == "Critical")).alias("_critical")
+    )
+    named = rows.join(address_dim.select("address_id", "boro"), "address_id", "left").join(cuisine_dim.select("cuisine_id", "cuisine_desc"), "cuisine_id", "left")
+    subsets = [[c for k, c in enumerate(levels) if n >> k & 1] for n in range(8)]
+    sums = [F.sum("_cited").alias("_cited"), F.sum("_critical").alias("_critical")]
+    per_visit = named.groupingSets([[*map(F.col, [*s, *visit])] for s in subsets], *levels, *visit).agg(
+        *[(F.grouping(c) == 0).alias(flag) for flag, c in zip(flags, levels)], *sums
+    )
+    per_place = per_visit.groupBy(*flags, *levels, "restaurant_id").agg(F.count(F.lit(1)).alias("_visits"), *sums)
+    return per_place.groupBy(*flags, *levels).agg(
+        F.count("restaurant_id").alias("establishments"), F.sum("_visits").alias("visits"),
+        F.sum("_cited").alias("violations"), F.sum("_critical").alias("critical_violations"),
+    )
+
+
+RESULTS_CUBE_SQL = """
+SELECT grouping(boro) = 0 AS by_boro, grouping(cuisine_desc) = 0 AS by_cuisine, grouping(grade) = 0 AS by_grade,
+       boro, cuisine_desc, grade, count(DISTINCT restaurant_id) AS establishments,
+       count(DISTINCT (restaurant_id, inspection_date)) AS visits, count(violation_code) AS violations,
+       count(violation_code) FILTER (WHERE critical_flag = 'Critical') AS critical_violations
+FROM inspection_fact LEFT JOIN address_dim USING (address_id) LEFT JOIN cuisine_dim USING (cuisine_id)
+GROUP BY CUBE (boro, cuisine_desc, grade)
+"""
+
+
 def violations_per_restaurant(fact: DataFrame, restaurant_dim: DataFrame) -> DataFrame:
     """``restaurant_id, restaurant_name, violations`` for fact rows with a dimension row."""
     per_id = fact.groupBy("restaurant_id").agg(F.count("violation_code").alias("violations"))

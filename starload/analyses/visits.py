@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 VISIT = ["camis", "inspection_date", "inspection_type", "action", "score", "grade", "grade_date"]
 ESTABLISHMENT = ["dba", "cuisine_description", "boro", "building", "street", "zipcode"]
 NEVER_INSPECTED = "1900-01-01"
+CLOSINGS = ["Establishment closed by the agency.", "Establishment re-closed by the agency."]
+REOPENING = "Establishment re-opened by the agency."
 
 
 def actual_visits(typed: DataFrame) -> DataFrame:
@@ -140,3 +142,35 @@ SELECT camis, dba, cuisine_description, boro, building, street, zipcode, min(pul
        arg_max_null(next_pull, n) AS valid_to, arg_max_null(next_pull, n) IS NULL AS is_current
 FROM runs GROUP BY camis, dba, cuisine_description, boro, building, street, zipcode, run
 """
+
+
+def closure_periods(typed: DataFrame) -> DataFrame:
+    """When the agency closed each establishment, and for how many days.
+
+    Only a change between open and closed counts: a closing during a closure and a
+    reopening of an open establishment do nothing. The window orders the distinct
+    closings and reopenings of an establishment, at most two for each visit time.
+    """
+    events = typed.where(F.col("action").isin(*CLOSINGS, REOPENING)).select(
+        "camis", "inspection_date", (F.col("action") == REOPENING).alias("_opens")
+    ).distinct()
+    order = Window.partitionBy("camis").orderBy("inspection_date", "_opens")
+    changes = events.withColumn("_was_open", F.lag("_opens", 1, True).over(order)).where("_opens <> _was_open")
+    periods = changes.withColumn("reopened_at", F.lead("inspection_date").over(order)).where("NOT _opens")
+    return periods.select(
+        "camis", F.col("inspection_date").alias("closed_at"), "reopened_at",
+        F.datediff(F.to_date("reopened_at"), F.to_date("inspection_date")).alias("days_closed"),
+    )
+
+
+CLOSURE_PERIODS_SQL = """
+WITH closings AS (SELECT DISTINCT camis, inspection_date AS event_time FROM inspections
+                  WHERE action IN ('Establishment closed by the agency.', 'Establishment re-closed by the agency.')),
+reopenings AS (SELECT DISTINCT camis, inspection_date AS event_time FROM inspections
+               WHERE action = 'Establishment re-opened by the agency.'),
+ended AS (SELECT c.camis, c.event_time, (SELECT min(r.event_time) FROM reopenings r WHERE r.camis = c.camis AND r.event_time >= c.event_time) AS reopened_at
+          FROM closings c)
+SELECT camis, min(event_time) AS closed_at, reopened_at,
+       CAST(date_diff('day', CAST(min(event_time) AS DATE), CAST(reopened_at AS DATE)) AS INTEGER) AS days_closed
+FROM ended GROUP BY camis, reopened_at
+"""

@@ -33,7 +33,7 @@ from starload.operators.relational import null_safe_difference, recent_rows
 from starload.operators.repairs import merge_repeated_members, repoint
 from starload.plans import registry
 from starload.plans.dataset import ADDRESS_PARTS, EXTRACT_META, FACT_COLUMNS, SNAPSHOT_KEYS, SOURCE_KEYS, TABLES
-from starload.quality import checks, completeness
+from starload.quality import checks, completeness, outcomes
 from starload.session import materialize, scratch_path
 from starload.sinks.snapshot import read_csv, write_csv
 from starload.sinks.versions import GateFailed, Warehouse
@@ -197,6 +197,24 @@ def illogical_values(spark: SparkSession, root: str) -> DataFrame:
     return visits.illogical_values(Tables(spark, root).inspections)
 
 
+def closure_periods(spark: SparkSession, root: str) -> DataFrame:
+    return visits.closure_periods(Tables(spark, root).inspections)
+
+
+def results_cube(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.results_cube(t.inspection_fact, t.address_dim, t.cuisine_dim)
+
+
+def load_row_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Count each establishment's typed rows by outcome; the rows lost at a lookup
+    are written to the quarantine table ``lost_rows``."""
+    t = Tables(spark, root)
+    labelled = outcomes.row_outcomes(t.inspections, t.restaurant_dim, t.address_dim, t.cuisine_dim)
+    materialize(outcomes.lost_rows(labelled), spark, "lost_rows")
+    return outcomes.count_outcomes(labelled)
+
+
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
     return reports.preview_rows(Tables(spark, root).inspections)
 

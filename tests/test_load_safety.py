@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starload import jobs
 from starload.functions.casts import castable
 from starload.loads.run import load_run, seed_warehouse
+from starload.quality.outcomes import count_outcomes, lost_rows, row_outcomes
 from starload.session import scratch_path
 from starload.sinks.versions import GateFailed, Warehouse
 from starload.sources.pages import field_columns, first_fetches, page_fields, parse_pages
@@ -92,3 +93,14 @@ def test_page_bodies_are_not_shuffled(spark):
     assert "BroadcastHashJoin" in plan and not moved
     lowest = pages.groupBy("pull_date", "page_no").agg(F.min("fetch_id").alias("fetch_id"))
     assert sorted(r.fetch_id for r in first.collect()) == sorted(r.fetch_id for r in lowest.collect())
+
+
+def test_rows_lost_at_a_lookup_are_set_aside_whole(spark):
+    root = data_dir("odd")
+    t = jobs.Tables(spark, root)
+    typed = t.inspections
+    labelled = row_outcomes(typed, t.restaurant_dim, t.address_dim, t.cuisine_dim.orderBy("cuisine_id").limit(3))
+    lost = lost_rows(labelled)
+    counted = count_outcomes(labelled).where("outcome LIKE 'unknown%'").agg({"row_count": "sum"}).first()[0]
+    assert lost.columns == [*typed.columns, "outcome"] and lost.count() == counted > 0
+    assert lost.drop("outcome").exceptAll(typed).isEmpty() and labelled.count() == typed.count()
