@@ -431,6 +431,16 @@ def merge_updated_visits(spark: SparkSession, root: str) -> DataFrame:
     return wh.table("inspection_fact", merges.merge_visits(wh, staged)).select(*FACT_COLUMNS)
 
 
+def retract_withdrawn_citations(spark: SparkSession, root: str) -> DataFrame:
+    """Take citations that the source's latest pull no longer has out of the published
+    fact, and return the fact as published."""
+    extract = Tables(spark, root).inspection_extract
+    latest = extract.agg(F.max("pull_date")).first()[0]
+    wh = _warehouse(spark, root, "retract-citations")
+    version, _ = merges.retract_citations(wh, drop_repeated_headers(extract.where(F.col("pull_date") == F.lit(latest))))
+    return wh.table("inspection_fact", version).select(*FACT_COLUMNS)
+
+
 def replay_restaurant_upserts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     rows = drop_repeated_headers(t.inspection_extract)
