@@ -117,7 +117,9 @@ def piece_side(model: bytes) -> Side:
         piece = pieces.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if pieces.is_byte(i) else piece.replace("▁", " ").encode()
 
-    return Side(lambda words: pieces.encode(words, num_threads=1), [token(i) for i in range(pieces.vocab_size())])
+    # An empty word is the space that a text ends with; encoded alone, it would get no space put before it.
+    space = [pieces.piece_to_id("▁")]
+    return Side(lambda words: [ids or space for ids in pieces.encode(words, num_threads=1)], [token(i) for i in range(pieces.vocab_size())])
 
 
 @lru_cache(maxsize=1)

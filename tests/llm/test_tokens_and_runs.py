@@ -22,6 +22,7 @@ HARD_TEXTS = [
     "ΑΣ ΟΔΟΣ Σ", "İstanbul ǅ ½ Ⅷ x² Ａｂｃ ﬁ ẞ K Å", "a<|endoftext|>b <|startoftext|> <|EndOfText|> <s> </s> <unk> <0x0A>",
     "it's IT'S we'll 'tis", "é ́ a\x1cb\x85c d　e \n  x\n\n  y \n z\x1c  w   ", "漢字" * 300, "x" * 1000 + "é" * 500,
     "▁x a▁ ▁▁b", "​﻿ x", "😀👍🏽 🇩🇪", "a\x00 b\x01", "กำลัง ไทย भारत", "  two  spaces  ", "a\t\tb\r\n c", " ", "\n", "ab" * 200,
+    "ends in a space ", "漢字 ", "x \n ",
 ]
 
 
