@@ -7,7 +7,8 @@ escaped by doubling, nothing is trimmed, an empty string is written as a
 quoted ``""`` and a NULL as an empty unquoted field, and the reader uses a
 NUL character as its null marker so that only the unquoted empty field reads
 as NULL. Records may hold line breaks, so files are read with ``multiLine``;
-such files cannot be split, which is why snapshots are written as many files.
+such files cannot be split and one task reads each whole, which is why no file
+gets more than ``RECORDS_PER_FILE`` records, however much a task writes.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+RECORDS_PER_FILE = 200_000
+
 WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -42,7 +45,7 @@ READ_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
     """Write ``df`` as CSV files with a header line, one folder per partition value."""
-    writer = df.write.mode(mode).options(**WRITE_OPTIONS)
+    writer = df.write.mode(mode).options(**WRITE_OPTIONS).option("maxRecordsPerFile", RECORDS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
