@@ -19,3 +19,13 @@ def test_csv_files_hold_a_bounded_number_of_records(spark, monkeypatch):
     back = read_csv(spark, path, rows.schema)
     assert len(back.inputFiles()) == 4
     assert sorted(back.collect()) == sorted(rows.collect())
+
+
+def test_tables_are_compared_by_one_shuffle_of_digests(spark):
+    kind = "a string, b string, x double"
+    first = spark.createDataFrame([("p", None, 0.0), (None, "p", 1.0), ("", "p", 1.0), ("1", "23", None), ("r", "r", 2.0), ("r", "r", 2.0)], kind)
+    same = spark.createDataFrame([("r", "r", 2.0), (None, "p", 1.0), ("p", None, -0.0), ("r", "r", 2.0), ("1", "23", None), ("", "p", 1.0)], kind)
+    other = spark.createDataFrame([(None, "p", 0.0), (None, "p", 1.0), ("", "p", 1.0), ("12", "3", None), ("r", "r", 2.0)], kind)
+    assert multiset_difference_count(first, same).first()[0] == 0
+    assert multiset_difference_count(first, other).first()[0] == 5
+    assert plan(multiset_difference_count(first, other)).count("Exchange hashpartitioning") == 1
