@@ -29,3 +29,9 @@ def test_tables_are_compared_by_one_shuffle_of_digests(spark):
     assert multiset_difference_count(first, same).first()[0] == 0
     assert multiset_difference_count(first, other).first()[0] == 5
     assert plan(multiset_difference_count(first, other)).count("Exchange hashpartitioning") == 1
+
+
+def test_written_tables_are_compressed_well(spark):
+    run = Warehouse(spark, scratch_path(spark, "compressed")).new_run()
+    files = run.write("numbers", spark.range(10)).inputFiles()
+    assert files and all(file.endswith(".zstd.parquet") for file in files)
