@@ -463,13 +463,14 @@ def pull_to_pull_changes(earlier: DataFrame, later: DataFrame, fields=CHANGE_FIE
 
     One aggregation over both pulls tagged by side replaces two distincts and
     two anti-joins: GROUP BY treats NULLs as equal, and a tuple seen on one
-    side only is a change. Partial aggregation folds repeats before the one
-    shuffle.
+    side only is a change. Tuples are shuffled before they are folded: a pull
+    repeats few of them, and folding first would hold all tuples that a task
+    reads in its memory.
     """
     tagged = earlier.select(*fields, F.lit(1).alias("_in_earlier"), F.lit(0).alias("_in_later")).unionByName(
         later.select(*fields, F.lit(0).alias("_in_earlier"), F.lit(1).alias("_in_later"))
     )
-    sides = tagged.groupBy(*fields).agg(F.max("_in_earlier").alias("_e"), F.max("_in_later").alias("_l"))
+    sides = tagged.repartition(*fields).groupBy(*fields).agg(F.max("_in_earlier").alias("_e"), F.max("_in_later").alias("_l"))
     return sides.where(F.col("_e") != F.col("_l")).select(
         F.when(F.col("_l") == 1, F.lit("added")).otherwise(F.lit("removed")).alias("change"), *fields
     )

@@ -35,3 +35,10 @@ def test_written_tables_are_compressed_well(spark):
     run = Warehouse(spark, scratch_path(spark, "compressed")).new_run()
     files = run.write("numbers", spark.range(10)).inputFiles()
     assert files and all(file.endswith(".zstd.parquet") for file in files)
+
+
+def test_pulls_are_not_folded_before_the_shuffle(spark):
+    pulls = [spark.createDataFrame([[v] * len(CHANGE_FIELDS) for v in vs], ", ".join(f"{c} string" for c in CHANGE_FIELDS)) for vs in ("aab", "bcc")]
+    changes = pull_to_pull_changes(*pulls)
+    assert sorted((r.change, r.camis) for r in changes.collect()) == [("added", "c"), ("removed", "a")]
+    assert "HashAggregate" not in plan(pull_to_pull_changes(*pulls)).partition("Exchange hashpartitioning")[2].partition("Initial Plan")[0]
