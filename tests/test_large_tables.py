@@ -4,6 +4,7 @@ from starload.analyses.reports import CHANGE_FIELDS, pull_to_pull_changes
 from starload.quality.checks import multiset_difference_count
 from starload.session import scratch_path
 from starload.sinks.snapshot import read_csv, write_csv
+from starload.sinks.versions import Warehouse
 from starload.sources.pages import page_headers
 
 
@@ -42,3 +43,11 @@ def test_pulls_are_not_folded_before_the_shuffle(spark):
     changes = pull_to_pull_changes(*pulls)
     assert sorted((r.change, r.camis) for r in changes.collect()) == [("added", "c"), ("removed", "a")]
     assert "HashAggregate" not in plan(pull_to_pull_changes(*pulls)).partition("Exchange hashpartitioning")[2].partition("Initial Plan")[0]
+
+
+def test_headers_are_read_without_the_records(spark):
+    bodies = ['a,b\n1,2\n', 'a,b\r\n1,2\r\n', '"a\nx","b ""q"""\n1,2\n', "", "a,b"]
+    pages = spark.createDataFrame([(i, None, 1, b) for i, b in enumerate(bodies)], "fetch_id long, pull_date date, page_no int, body string")
+    headers = page_headers(pages)
+    assert [r.header for r in headers.orderBy("fetch_id").collect()] == [["a", "b"], ["a", "b"], ["a\nx", 'b "q"'], [], ["a", "b"]]
+    assert "substring_index" in plan(headers)
