@@ -9,14 +9,19 @@ Not every position needs a rank. Of the positions in any stretch as long as a
 repeat, the one with the lowest hash is ranked (its anchor), so equal stretches
 have the same anchor wherever they stand. Neighbouring stretches with one anchor
 form a region. The first rank is that of the anchor, the second that of its
-region, and only regions that differ around an equal anchor are ranked stretch by
-stretch.
+region. Regions that differ around an equal anchor are cut into parts of a few
+stretches, ranked by the bytes that those have in common, and only parts that
+another document has too are ranked stretch by stretch.
+
+Disk is kept low: anchors are ranked in shares, one after the other, and each step
+removes its shuffles before the next begins.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +33,13 @@ from starload.session import materialize
 
 _ANCHOR_BYTES = 20
 _PLACE_BITS = 21
+_SHARES = 2
+_PART_STRETCHES = 8
 
 
-def _anchors(offsets: np.ndarray, data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Anchor rank, region rank, row, first stretch and number of stretches of every region."""
+def _anchors(offsets: np.ndarray, data: np.ndarray, length: int, share: int) -> tuple[np.ndarray, ...]:
+    """Anchor rank, region rank, row, first stretch, anchor's distance from it and number
+    of stretches of every region whose anchor belongs to the share."""
     anchor = min(_ANCHOR_BYTES, length)
     hasher = SpanHasher(data)
     places = np.arange(max(0, len(data) - anchor + 1))
@@ -51,27 +59,40 @@ def _anchors(offsets: np.ndarray, data: np.ndarray, length: int) -> tuple[np.nda
     starts, row = starts[inside], row[inside]
     place = starts + (((lowest[inside] & low).astype(np.int64) - starts) & int(low))
     cut = np.flatnonzero(np.concatenate(([True], (place[1:] != place[:-1]) | (row[1:] != row[:-1])))) if len(starts) else starts
-    first, count = starts[cut], np.diff(np.append(cut, len(starts)))
-    return ranks[place[cut]], hasher(first, first + count + length - 1), row[cut], first - offsets[row[cut]], count
+    count = np.diff(np.append(cut, len(starts)))
+    ours = ranks[place[cut]] % np.uint64(_SHARES) == share
+    cut, count = cut[ours], count[ours]
+    first, place, row = starts[cut], place[cut], row[cut]
+    return ranks[place], hasher(first, first + count + length - 1), row, first - offsets[row], place - first, count
+
 
+def _packed(start: np.ndarray, lead: np.ndarray, count: np.ndarray) -> pa.Array:
+    """``at``: first stretch, the anchor's distance from it and number of stretches in one number."""
+    return pa.array(start << 16 | lead << 8 | count)
 
-def _ranked_regions(length: int):
+
+def _ranked_regions(length: int, share: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, offsets, data in text_blocks(batch.column("text")):
                 if len(data) < length:
                     continue
-                anchor, region, row, start, count = _anchors(offsets, data, length)
+                anchor, region, row, *at = _anchors(offsets, data, length, share)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor.view(np.int64)), pa.array(region.view(np.int64)), batch.column("doc_id").take(pa.array(first + row)), pa.array(start << 8 | count)],
+                    [pa.array(anchor.view(np.int64)), pa.array(region.view(np.int64)), batch.column("doc_id").take(pa.array(first + row)), _packed(*at)],
                     ["anchor", "region", "doc_id", "at"],
                 )
 
     return run
 
 
-def _ranked_stretches(length: int):
-    """Rank of every stretch in the listed regions (``at``) of each text."""
+def _ranked_parts(length: int, width: int):
+    """Rank of every part of the listed regions (``at``) of each text.
+
+    A part holds the stretches whose distance to the anchor is the same multiple of
+    ``width``, and is ranked by the bytes that all stretches so placed have in common.
+    Equal stretches thus lie in parts of equal rank; with a width of 1, a part is a stretch.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,12 +101,18 @@ def _ranked_stretches(length: int):
                 listed = batch.column("at").slice(first, n)
                 at = listed.flatten().to_numpy()
                 row = np.repeat(np.arange(n), listed.value_lengths().fill_null(0).to_numpy())
-                count = at & 255
-                ahead = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                row, start = np.repeat(row, count), np.repeat(at >> 8, count) + ahead
-                begin = offsets[row] + start
-                ranks = SpanHasher(data)(begin, begin + length)
-                yield pa.RecordBatch.from_arrays([pa.array(ranks.view(np.int64)), batch.column("doc_id").take(pa.array(first + row)), pa.array(start << 8 | 1)], ["stretch", "doc_id", "at"])
+                start, far, near = at >> 16, at >> 8 & 255, (at >> 8 & 255) - (at & 255) + 1
+                parts = far // width - near // width + 1
+                ahead = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+                row, place, far, near = (np.repeat(x, parts) for x in (row, start + far, far, near))
+                step = (far // width - ahead) * width
+                far, near = np.minimum(far, step + width - 1), np.maximum(near, step)
+                begin = offsets[row] + place - step
+                ranks = SpanHasher(data)(begin, begin + length - width + 1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ranks.view(np.int64)), batch.column("doc_id").take(pa.array(first + row)), _packed(place - far, far, far - near + 1)],
+                    ["part", "doc_id", "at"],
+                )
 
     return run
 
@@ -101,8 +128,8 @@ def _without_repeats(length: int):
                 change = np.zeros(len(text) + 1, np.int32)
                 if listed.is_valid and len(text):
                     at = listed.values.to_numpy()
-                    np.add.at(change, at >> 8, 1)
-                    np.add.at(change, (at >> 8) + (at & 255) + length - 1, -1)
+                    np.add.at(change, at >> 16, 1)
+                    np.add.at(change, (at >> 16) + (at & 255) + length - 1, -1)
                 removed = np.cumsum(change[:-1]) > 0
                 kept = text[~removed].tobytes()
                 spans = int(removed[:1].sum() + (removed[1:] & ~removed[:-1]).sum())
@@ -128,19 +155,28 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, length: int =
     kind = dict(docs.dtypes)["doc_id"]
     texts = docs.select("doc_id", "text")
     named = texts.where("doc_id is not null and octet_length(text) >= " + str(length))
-    regions = named.mapInArrow(_ranked_regions(length), f"anchor long, region long, doc_id {kind}, at long")
-    same_anchor, same_region = Window.partitionBy("anchor"), Window.partitionBy("anchor", "region")
-    ranked = (
-        regions.withColumn("low", F.min("region").over(same_anchor)).withColumn("high", F.max("region").over(same_anchor))
-        .withColumn("owner", F.min("doc_id").over(same_region))
-        .where((F.col("owner") < F.col("doc_id")) | (F.col("low") < F.col("high")))
-        .select("doc_id", "at", (F.col("owner") < F.col("doc_id")).alias("repeated"))
-    )
-    ranked = materialize(ranked, spark, "regions")
-    unsettled = ranked.where("not repeated").groupBy("doc_id").agg(F.collect_list("at").alias("at"))
-    stretches = named.join(unsettled, "doc_id").select("doc_id", "text", "at").mapInArrow(_ranked_stretches(length), f"stretch long, doc_id {kind}, at long")
-    later = stretches.withColumn("owner", F.min("doc_id").over(Window.partitionBy("stretch"))).where("owner < doc_id").select("doc_id", "at")
-    marks = ranked.where("repeated").select("doc_id", "at").unionAll(materialize(later, spark, "stretches")).groupBy("doc_id").agg(F.collect_list("at").alias("at"))
+    same_anchor, same_region, same_part = Window.partitionBy("anchor"), Window.partitionBy("anchor", "region"), Window.partitionBy("part")
+
+    def ranked_regions(share: int) -> DataFrame:
+        regions = named.mapInArrow(_ranked_regions(length, share), f"anchor long, region long, doc_id {kind}, at long")
+        ranked = (
+            regions.withColumn("low", F.min("region").over(same_anchor)).withColumn("high", F.max("region").over(same_anchor))
+            .withColumn("owner", F.min("doc_id").over(same_region))
+            .where((F.col("owner") < F.col("doc_id")) | (F.col("low") < F.col("high")))
+            .select("doc_id", "at", (F.col("owner") < F.col("doc_id")).alias("repeated"))
+        )
+        return materialize(ranked, spark, "regions", compact=True)
+
+    def ranked_parts(listed: DataFrame, width: int) -> DataFrame:
+        by_doc = listed.groupBy("doc_id").agg(F.collect_list("at").alias("at"))
+        parts = named.join(by_doc, "doc_id").select("doc_id", "text", "at").mapInArrow(_ranked_parts(length, width), f"part long, doc_id {kind}, at long")
+        return parts.withColumn("owner", F.min("doc_id").over(same_part)).withColumn("last", F.max("doc_id").over(same_part))
+
+    ranked = reduce(DataFrame.unionAll, [ranked_regions(share) for share in range(_SHARES)])
+    width = min(_PART_STRETCHES, max(1, length - _ANCHOR_BYTES + 1))
+    shared = materialize(ranked_parts(ranked.where("not repeated"), width).where("owner < last").select("doc_id", "at"), spark, "parts", compact=True)
+    later = materialize(ranked_parts(shared, 1).where("owner < doc_id").select("doc_id", "at"), spark, "stretches", compact=True)
+    marks = ranked.where("repeated").select("doc_id", "at").unionAll(later).groupBy("doc_id").agg(F.collect_list("at").alias("at"))
     return texts.join(marks, "doc_id", "left").select("doc_id", "text", "at").mapInArrow(
         _without_repeats(length), f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
     )

@@ -71,6 +71,32 @@ def test_repeated_bytes_match_brute_force(spark, make, odd):
     assert remove_repeated_passages(spark, odd.limit(0)).count() == 0
 
 
+def test_repeats_of_other_lengths_match_brute_force(spark, make):
+    texts = ["abcabcabd" * 9, prose(4, 60), prose(4, 60)[31:290] + prose(6, 20), "q" + prose(4, 60)[100:340], "abcabd" * 12]
+    for length in (1, 7, 21, 27, 200):
+        seen, want = {}, {}
+        for doc_id, text in enumerate(texts):
+            gone = set()
+            for i in range(len(text) - length + 1):
+                if seen.setdefault(text[i : i + length], doc_id) < doc_id:
+                    gone.update(range(i, i + length))
+            want[doc_id] = "".join(c for i, c in enumerate(text) if i not in gone)
+        assert {r.doc_id: r.kept_text for r in remove_repeated_passages(spark, make(texts), length).collect()} == want
+
+
+def test_repeats_leave_no_shuffles_of_earlier_steps(spark, make):
+    def shuffles():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_")}
+
+    before = shuffles()
+    remove_repeated_passages(spark, make([prose(1, 60), prose(1, 60)[40:], prose(2, 60)]))
+    until = time.time() + 10
+    while shuffles() - before and time.time() < until:  # Spark removes them in the background
+        time.sleep(0.2)
+    assert not shuffles() - before
+
+
 def test_banded_distance_matches_the_full_table():
     import numpy as np
 
