@@ -24,7 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starload.llm.textbytes import SpanHasher, text_blocks
+from starload.llm.textbytes import SpanHasher, batch_blocks, text_blocks
+
+# Texts are searched in blocks of about this many bytes: the search takes some 60 bytes of memory for each.
+_SEARCH_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -254,7 +257,7 @@ def _blocks(spark: SparkSession, benchmark: DataFrame, limits: LeakLimits) -> It
 
 def _leaks(texts: pa.Array, index: BenchmarkIndex, limits: LeakLimits) -> Iterator[tuple[int, int, int, int, int]]:
     """(row, item id, start, end, edits) of every leak, in byte places of the text."""
-    for first, offsets, data in text_blocks(texts):
+    for first, offsets, data in text_blocks(texts, _SEARCH_BYTES):
         x, rows, places = _shrink(offsets, data)
         for r, item, start, end, edits in _regions(x, rows, index, limits):
             yield first + r, index.ids[item], int(places[start] - offsets[r]), int(places[end - 1] + 1 - offsets[r]), edits
@@ -292,9 +295,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame
     def clean(index: Broadcast):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                kept = np.ones(batch.num_rows, bool)
-                kept[[row for row, *_ in _leaks(batch.column("text"), index.value, limits)]] = False
-                yield batch.filter(pa.array(kept))
+                for rows in batch_blocks(batch, block_bytes=_SEARCH_BYTES):
+                    kept = np.ones(rows.num_rows, bool)
+                    kept[[row for row, *_ in _leaks(rows.column("text"), index.value, limits)]] = False
+                    yield rows.filter(pa.array(kept))
 
         return run
 

@@ -4,13 +4,14 @@ import hashlib
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 
 import corpus_pipeline
 from starload.llm import toxicity
-from starload.llm.decontamination import banded_edit_distance, drop_contaminated, find_leaks
+from starload.llm.decontamination import BenchmarkIndex, LeakLimits, _leaks, banded_edit_distance, drop_contaminated, find_leaks
 from starload.llm.html_main_text import best_path, extract_main_text, read_page, text_at
 from starload.llm.near_duplicates import NearDuplicatePlan, drop_near_duplicates, near_duplicates
 from starload.llm.quality_classifier import score_quality, train_quality
@@ -154,6 +155,19 @@ def test_long_leaks_take_time_in_proportion(spark, make):
     assert time.monotonic() - start < 60
 
 
+def test_search_for_leaks_takes_little_memory():
+    item, limits = letters(1, 200), LeakLimits()
+    index = BenchmarkIndex([(7, item)], limits)
+    texts = pa.array([letters(k, 3_000) for k in range(2, 102)] * 10 + [item])
+    assert [leak[:2] for leak in _leaks(texts.slice(990), index, limits)] == [(10, 7)]  # tables that stay are made here
+    tracemalloc.start()
+    try:
+        assert [leak[:2] for leak in _leaks(texts, index, limits)] == [(1000, 7)]
+        assert tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_passage_with_a_rewritten_middle_is_a_leak(spark, make):
     start, end = letters(1, 100), letters(2, 100)
     benchmark = spark.createDataFrame([(1, start + letters(3, 20) + end)], "item_id long, text string")
