pull_pages_to_snapshot: name the fields of a record in one compiled step

Symptom: Writing page snapshots took about 0.35 ms of JVM time a record, and that step's time grew by more than the number of pages.
Evidence: One expression for each of 27 fields gave a generated method of 12,433 bytes. The JVM compiles none over 8,000, so it interpreted this one for every record.
Fix: field_columns finds all fields in one array and takes the columns from it; the generated methods stay below 8,000 bytes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 658 -> 326 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 44 -> 16 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 2851 -> 946 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.76 GB, longest task 262 -> 60 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 564 -> 293 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 37 -> 13 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -138,8 +138,17 @@ def field_value(name: str) -> Column:
 
 
 def field_columns(records: DataFrame, names: Sequence[str], keep: Sequence[str] = ("pull_date", "page_no", "record_no")) -> DataFrame:
-    """Named text columns from parsed records, following each page's header."""
-    return records.select(*[qcol(k) for k in keep], *[field_value(n).alias(n) for n in names])
+    """Named text columns from parsed records, following each page's header.
+
+    All fields are found in one array. With an expression for each of them, the code
+    generated for a few dozen fields is longer than what the JVM compiles, and is
+    interpreted for every record.
+    """
+    kept = [qcol(k) for k in keep]
+    wanted = F.array(*[F.lit(n) for n in names]).cast("array<string>")
+    places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int"))
+    fields = F.transform(places, lambda place: F.when(place > 0, F.element_at("values", place)))
+    return records.select(*kept, fields.alias("_fields")).select(*kept, *[F.col("_fields")[i].alias(n) for i, n in enumerate(names)])
 
 
 def staging_schema(pages: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ of small pages built here (made up for the test, with awkward CSV)."""
 import csv
 import datetime as dt
 import io
+import re
 import time
 import uuid
 
@@ -75,6 +76,21 @@ def test_batch_parse_takes_first_fetch(spark, pages):
     assert _rows(got) == expected_rows()
 
 
+def test_naming_fields_stays_compiled(spark, pages, capsys):
+    """The JVM interprets generated methods of 8,000 bytes and more, for every record."""
+    field_columns(parse_pages(pages), SNAPSHOT_KEYS).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_fields_of_odd_headers(spark):
+    # A page made up for the test: a name that comes twice, one that is missing, and an empty one.
+    odd = spark.createDataFrame([(1, D1, 1, 'a,a,,""\n1,2,3,4\n,5,,\n')], "fetch_id long, pull_date date, page_no int, body string")
+    records = parse_pages(odd)
+    assert sorted(map(tuple, field_columns(records, ["", "b", "a"], keep=["record_no"]).collect())) == [(1, "4", None, "1"), (2, None, None, None)]
+    assert sorted(map(tuple, field_columns(records, [], keep=["record_no"]).collect())) == [(1,), (2,)]
+
+
 def test_ragged_record_fails(spark):
     bad = spark.createDataFrame([(1, D1, 1, "a,b\n1,2,3\n")], "fetch_id long, pull_date date, page_no int, body string")
     with pytest.raises(Exception, match="fields"):
