@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from starload.plans.dataset import ADDRESS_PARTS
 
+# Rows that agree in these columns have the same outcome.
+DECIDING_COLUMNS = ["camis", "inspection_date", *ADDRESS_PARTS, "cuisine"]
+
 
 def row_outcomes(typed: DataFrame, restaurant_dim: DataFrame, address_dim: DataFrame, cuisine_dim: DataFrame) -> DataFrame:
     """``typed`` with ``outcome``: the first reason for which the load of the latest
@@ -35,6 +38,14 @@ def lost_rows(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("outcome").startswith("unknown_"))
 
 
+def whole_rows(typed: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``typed`` that ``labels`` names, with their ``outcome``. Labels hold
+    the deciding columns and the outcome, each combination once."""
+    named = labels.withColumnsRenamed({c: f"_{c}" for c in DECIDING_COLUMNS})
+    found = typed.join(named, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in DECIDING_COLUMNS])
+    return found.select(*typed.columns, "outcome")
+
+
 def count_outcomes(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("camis", "outcome").agg(F.count(F.lit(1)).alias("row_count"))
 

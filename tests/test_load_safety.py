@@ -10,7 +10,7 @@ from starload import jobs
 from starload.functions.casts import castable
 from starload.loads.run import load_run, seed_warehouse
 from starload.quality.outcomes import count_outcomes, lost_rows, row_outcomes
-from starload.session import scratch_path
+from starload.session import materialize, scratch_path
 from starload.sinks.versions import GateFailed, Warehouse
 from starload.sources.pages import field_columns, first_fetches, page_fields, parse_pages
 from tests.conftest import data_dir
@@ -104,3 +104,43 @@ def test_rows_lost_at_a_lookup_are_set_aside_whole(spark):
     counted = count_outcomes(labelled).where("outcome LIKE 'unknown%'").agg({"row_count": "sum"}).first()[0]
     assert lost.columns == [*typed.columns, "outcome"] and lost.count() == counted > 0
     assert lost.drop("outcome").exceptAll(typed).isEmpty() and labelled.count() == typed.count()
+
+
+def test_lookups_run_once_and_lost_rows_stay_whole(spark, tmp_path, monkeypatch):
+    # Rows made up for the test: repeated rows, NULL address parts and cuisines, a visit with
+    # two addresses, a later visit without a grade, and an establishment never graded.
+    rows = [
+        (1, 5, "A", "Q", "7", 1.0, "Thai", "x"), (1, 5, "A", "Q", "7", 1.0, "Thai", "x"), (1, 5, None, "Q", "8", 1.0, "Thai", "y"),
+        (1, 4, "B", "Q", "7", 1.0, "Thai", "x"), (1, 6, None, "Q", "7", 1.0, "Thai", None),
+        (2, 5, "A", None, "7", 1.0, "Thai", "x"), (2, 5, "A", None, "7", 1.0, "Thai", "x"), (2, 5, None, "Q", "7", -0.0, "Thai", ""),
+        (3, 5, "A", "Q", "7", 1.0, None, "x"), (3, 5, "A", "Q", "7", 1.0, "Greek", None),
+        (4, 5, None, "Q", "7", 1.0, "Thai", "x"), (5, 5, "A", "Q", "7", 1.0, "Thai", "x"), (None, 5, "A", "Q", "7", 1.0, "Thai", "x"),
+    ]
+    typed = spark.createDataFrame(rows, "camis long, day int, grade string, boro string, building string, latitude double, cuisine string, note string")
+    typed = typed.select("*", F.date_add(F.lit("2024-06-01").cast("date"), F.col("day")).cast("timestamp_ntz").alias("inspection_date"), *[F.lit(v).alias(k) for k, v in {"street": "S", "zipcode": "0", "longitude": 2.0}.items()])
+    typed.write.parquet(f"{tmp_path}/inspections.parquet")
+    spark.sql("SELECT explode(array(1L, 2L, 3L, 4L)) AS restaurant_id").write.parquet(f"{tmp_path}/restaurant_dim.parquet")
+    address = "'Q' AS boro, '7' AS building, 'S' AS street, '0' AS zipcode, {} AS latitude, 2.0D AS longitude"
+    spark.sql(" UNION ALL ".join(f"SELECT {i}L AS address_id, {address.format(x)}" for i, x in enumerate(["1.0D", "1.0D", "0.0D"]))).write.parquet(f"{tmp_path}/address_dim.parquet")
+    spark.sql("SELECT 1L AS cuisine_id, 'Thai' AS cuisine_desc UNION ALL SELECT 2L, NULL").write.parquet(f"{tmp_path}/cuisine_dim.parquet")
+
+    written = {}
+
+    def kept(df, session, name, **how):
+        written[name] = materialize(df, session, name, **how)
+        return written[name]
+
+    monkeypatch.setattr(jobs, "materialize", kept)
+    counts = jobs.load_row_outcomes(spark, str(tmp_path))
+    assert "Join" not in counts._jdf.queryExecution().executedPlan().toString()
+
+    t = jobs.Tables(spark, str(tmp_path))
+    direct = row_outcomes(t.inspections, t.restaurant_dim, t.address_dim, t.cuisine_dim)
+    lost, expected = written["lost_rows"], lost_rows(direct)
+    assert lost.columns == expected.columns
+    assert sorted(map(repr, lost.collect())) == sorted(map(repr, expected.collect()))
+    assert sorted(map(repr, counts.collect())) == sorted(map(repr, count_outcomes(direct).collect()))
+    assert {(r.camis, r.outcome): r.row_count for r in counts.collect()} == {
+        (1, "loaded"): 2, (1, "unknown_address"): 1, (1, "other_visit"): 2, (2, "unknown_address"): 2, (2, "loaded"): 1,
+        (3, "unknown_cuisine"): 2, (4, "never_graded"): 1, (5, "unknown_restaurant"): 1, (None, "never_graded"): 1,
+    }
